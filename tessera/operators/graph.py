@@ -61,12 +61,13 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, iterati
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Weakly connected components by minimum-label propagation.
+    """Weakly connected components by minimum-label propagation with pointer jumping.
 
     Each round every vertex takes the smallest label among itself and its
-    neighbours (edges used in both directions); the loop stops when no label
-    changes.  Labels are vertex ids, so a component is named by its smallest id.
-    Returns (id, component).
+    neighbours (edges used in both directions), then jumps to its label's label,
+    so labels travel along long chains in a logarithmic number of rounds.  The
+    loop stops when no label changes.  Labels are vertex ids, so a component is
+    named by its smallest id.  Returns (id, component).
     """
     links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = materialize_small(links.where(F.col("src") != F.col("dst")).distinct())
@@ -77,10 +78,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("component").alias("_offer"))
         )
-        new = labels.join(offers, "id", "left").select(
-            "id", F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("component"),
-            (F.col("_offer") < F.col("component")).alias("_changed"),
+        hooked = labels.join(offers, "id", "left").select(
+            "id", F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("_c"),
+            F.col("component").alias("_old"),
         )
+        parent = hooked.select(F.col("id").alias("_c"), F.col("_c").alias("_pc"))
+        new = hooked.join(parent, "_c", "left").select(
+            "id", F.least(F.col("_c"), F.coalesce(F.col("_pc"), F.col("_c"))).alias("component"),
+            "_old",
+        ).withColumn("_changed", F.col("component") != F.col("_old")).drop("_old")
         new = cut_lineage(new) if i % CHECKPOINT_EVERY == 0 else new.cache()
         changed = new.where("_changed").limit(1).count()
         labels = new.drop("_changed")

@@ -33,6 +33,16 @@ def local_session(cores: int = 8, app: str = "tessera") -> SparkSession:
     return spark
 
 
+def ship_by_value(module) -> None:
+    """Pickle functions of ``module`` by value, so Python workers need not import it.
+
+    Used by modules whose functions run inside ``mapInPandas`` or UDF tasks.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

@@ -60,39 +60,67 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, iterati
     return ranks.select("id", (F.col("rank") * F.lit(scale)).alias("pagerank"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Weakly connected components by minimum-label propagation with pointer jumping.
-
-    Each round every vertex takes the smallest label among itself and its
-    neighbours (edges used in both directions), then jumps to its label's label,
-    so labels travel along long chains in a logarithmic number of rounds.  The
-    loop stops when no label changes.  Labels are vertex ids, so a component is
-    named by its smallest id.  Returns (id, component).
+def _star_step(edges: DataFrame, large: bool) -> DataFrame:
+    """One large-star or small-star step on undirected edges stored as (a < b).
+
+    For every node u let m(u) be the smallest of u and the neighbours considered
+    (all neighbours for large-star, the smaller ones for small-star).  Large-star
+    links every larger neighbour of u to m(u); small-star links u and its smaller
+    neighbours to m(u).  The per-node minimum is a grouped aggregate (combined
+    map-side, so a hub's many edges do not meet in one task) joined back to the
+    edges.
     """
-    links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = materialize_small(links.where(F.col("src") != F.col("dst")).distinct())
-    labels = vertices.select("id", F.col("id").alias("component")).distinct()
-    for i in range(1, max_rounds + 1):
-        offers = (
-            links.join(labels.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("component").alias("_offer"))
+    if large:
+        arcs = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+            edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
         )
-        hooked = labels.join(offers, "id", "left").select(
-            "id", F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("_c"),
-            F.col("component").alias("_old"),
+    else:
+        arcs = edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    low = arcs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    joined = arcs.join(low, "u")
+    if large:
+        out = joined.where(F.col("v") > F.col("u")).select("v", "m")
+    else:
+        out = joined.select("v", "m").unionByName(joined.select(F.col("u").alias("v"), "m"))
+    return (
+        out.where(F.col("v") != F.col("m"))
+        .select(F.least("v", "m").alias("a"), F.greatest("v", "m").alias("b"))
+        .distinct()
+    )
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Weakly connected components by alternating large-star and small-star steps.
+
+    The published large-star / small-star method (Kiveris et al., 2014) rewires
+    the edge set until every component is a star around its smallest vertex; it
+    needs O(log^2 n) rounds however long the paths are, where plain label
+    propagation needs as many rounds as the longest path.  The edge set never
+    grows beyond the input's size order.  Each round ends in a checkpoint, and
+    the loop stops when a round leaves the edge set unchanged.  Components are
+    named by their smallest vertex id.  Returns (id, component).
+    """
+    ids = vertices.select("id").distinct()
+    e = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        .distinct()
+    )
+    e = cut_lineage(e)
+    for _ in range(max_rounds):
+        nxt = cut_lineage(_star_step(_star_step(e, large=True), large=False))
+        same = (
+            nxt.join(e, ["a", "b"], "left_anti").limit(1).count() == 0
+            and e.join(nxt, ["a", "b"], "left_anti").limit(1).count() == 0
         )
-        parent = hooked.select(F.col("id").alias("_c"), F.col("_c").alias("_pc"))
-        new = hooked.join(parent, "_c", "left").select(
-            "id", F.least(F.col("_c"), F.coalesce(F.col("_pc"), F.col("_c"))).alias("component"),
-            "_old",
-        ).withColumn("_changed", F.col("component") != F.col("_old")).drop("_old")
-        new = cut_lineage(new) if i % CHECKPOINT_EVERY == 0 else new.cache()
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
+        e = nxt
+        if same:
             break
-    return labels
+    centre = e.select(F.col("b").alias("id"), F.col("a").alias("component"))
+    centre = centre.groupBy("id").agg(F.min("component").alias("component"))
+    return ids.join(centre, "id", "left").select(
+        "id", F.least(F.col("id"), F.coalesce(F.col("component"), F.col("id"))).alias("component")
+    )
 
 
 def two_hop_without_direct(routes: DataFrame) -> DataFrame:

@@ -12,8 +12,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def local_session(cores: int = 8, app: str = "tessera") -> SparkSession:
-    """A local session tuned for small inputs (few shuffle partitions, AQE on)."""
+def local_session(cores: int = 8, app: str = "tessera", scratch: str | None = None) -> SparkSession:
+    """A local session tuned for small inputs (few shuffle partitions, AQE on).
+
+    ``scratch`` (a fresh folder) holds the warehouse and the checkpoint folder.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -28,6 +31,10 @@ def local_session(cores: int = 8, app: str = "tessera") -> SparkSession:
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
     )
+    if scratch:
+        builder = builder.config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse")).config(
+            "spark.checkpoint.dir", os.path.join(scratch, "checkpoints")
+        )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

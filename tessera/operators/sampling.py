@@ -43,3 +43,36 @@ def stratified_split(df: DataFrame, label: str, key: str, train_share: float, se
 def random_split_column(df: DataFrame, key: str, train_share: float, seed: int) -> DataFrame:
     """``df`` with ``part`` from an independent seeded draw per row (no stratification)."""
     return df.withColumn("part", F.when(uniform_draw(key, seed) < train_share, "train").otherwise("test"))
+
+
+def stratified_folds(df: DataFrame, label: str, key: str, k: int, seed: int, name: str = "fold") -> DataFrame:
+    """``df`` with a fold number 0..k-1 holding about 1/k of every class.
+
+    Per class the k-quantiles of the seeded draws are the fold boundaries
+    (one small aggregate row per class), so every fold gets its share of each
+    class without ranking a class inside one task.
+    """
+    d = df.withColumn("_u", uniform_draw(key, seed))
+    probs = [i / k for i in range(1, k)]
+    cuts = d.groupBy(label).agg(F.percentile_approx("_u", probs, CUT_ACCURACY).alias("_cuts"))
+    d = d.join(broadcast_if_small(cuts), label, "left")
+    fold = F.size(F.filter(F.col("_cuts"), lambda c: F.col("_u") > c))
+    return d.select(*df.columns, fold.cast("int").alias(name))
+
+
+def oversample_minority(df: DataFrame, label: str, key: str, seed: int) -> DataFrame:
+    """Rows of every smaller class repeated until each class about matches the largest.
+
+    A row of a class with ratio r = largest / class size is kept floor(r) times
+    plus once more with probability r - floor(r) (seeded by its key), all as
+    a per-row expansion without a shuffle.
+    """
+    counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    largest = max(counts.values())
+    times = F.lit(1)
+    for value, n in counts.items():
+        ratio = largest / n
+        whole, part = int(ratio), ratio - int(ratio)
+        extra = F.when(uniform_draw(key, seed) < F.lit(part), 1).otherwise(0)
+        times = F.when(F.col(label) == F.lit(value), F.lit(whole) + extra).otherwise(times)
+    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).where(F.col("_copy") >= 1).drop("_copy")

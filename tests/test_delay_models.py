@@ -79,3 +79,29 @@ def test_bootstrap_selection_counts_each_replicate(spark, folder):
     out = DS.delay_bootstrap_selection(spark, folder, replicates=5)
     assert out.where("times_chosen > 5 OR times_chosen < 0").count() == 0
     assert out.where("term = 'dep_delay'").select(F.min("times_chosen")).first()[0] == 5
+
+
+def _yj(x, lam):
+    pos, neg = x >= 0, x < 0
+    out = np.empty_like(x)
+    out[pos] = np.log1p(x[pos]) if abs(lam) < 1e-12 else ((x[pos] + 1) ** lam - 1) / lam
+    out[neg] = -np.log1p(-x[neg]) if abs(lam - 2) < 1e-12 else -((1 - x[neg]) ** (2 - lam) - 1) / (2 - lam)
+    return out
+
+
+def test_power_transform_maximises_likelihood(spark, folder):
+    out = DS.delay_power_transform(spark, folder)
+    pdf = out.toPandas()
+    for c in DS.POWER_COLUMNS:
+        lam = pdf[f"{c}_lambda"].iloc[0]
+        x = pdf[c].dropna().to_numpy(float)
+
+        def ll(lm):
+            return -len(x) / 2 * np.log(_yj(x, lm).var()) + (lm - 1) * (np.sign(x) * np.log1p(np.abs(x))).sum()
+
+        grid = np.arange(-3, 3.001, 0.01)
+        best = grid[np.argmax([ll(g) for g in grid])]
+        assert abs(lam - best) <= 0.011
+        z = pdf[f"{c}_yj"].dropna()
+        assert abs(z.mean()) < 1e-9 and abs(z.std(ddof=0) - 1) < 1e-9
+        assert pdf[f"{c}_yj"].isna().sum() == pdf[c].isna().sum()

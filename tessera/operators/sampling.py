@@ -75,4 +75,5 @@ def oversample_minority(df: DataFrame, label: str, key: str, seed: int) -> DataF
         whole, part = int(ratio), ratio - int(ratio)
         extra = F.when(uniform_draw(key, seed) < F.lit(part), 1).otherwise(0)
         times = F.when(F.col(label) == F.lit(value), F.lit(whole) + extra).otherwise(times)
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).where(F.col("_copy") >= 1).drop("_copy")
+    copies = F.filter(F.sequence(F.lit(0), times), lambda j: j >= 1)
+    return df.withColumn("_copy", F.explode(copies)).drop("_copy")

@@ -24,13 +24,12 @@ TRAIN_DAYS = 300
 def daily_mean_delay(flights: DataFrame) -> DataFrame:
     """(origin, fl_date, mean_delay) over flights with an arrival delay, copies counted once.
 
-    Rows are shuffled once, by (origin, fl_date): that partitioning also serves
-    the removal of repeated deliveries (keyed by flight_id within the day), so
-    the dedupe and the daily mean share one exchange.  A busy airport spreads
-    over its days.
+    Copies are removed by flight_id (a near-unique key, so that shuffle is
+    even); the daily mean is then a grouped aggregate combined map-side, so a
+    day at a busy airport is summed on every executor before its shuffle.
     """
     f = flights.select("origin", "fl_date", "flight_id", "arr_delay").where(F.col("arr_delay").isNotNull())
-    f = f.repartition("origin", "fl_date").dropDuplicates(["origin", "fl_date", "flight_id"])
+    f = f.dropDuplicates(["flight_id"])
     return f.groupBy("origin", "fl_date").agg(F.avg("arr_delay").alias("mean_delay"))
 
 

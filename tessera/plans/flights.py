@@ -258,21 +258,35 @@ def flight_null_counts_sql(columns: list[tuple[str, str]]) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+def _as_key(name: str, dtype: str):
+    """The value as text for distinct counting; -0.0 folds into 0.0 as grouping does."""
+    c = F.col(name)
+    if dtype in ("double", "float"):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return c.cast("string")
+
+
 def flight_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct non-null values of every column in one pass, and the same plus one for a null."""
+    """Distinct non-null values of every column in one pass, and the same plus one for a null.
+
+    Every row is unpivoted to narrow (column, value-as-text) pairs, the pairs are
+    deduplicated by an aggregate that combines map-side, and the survivors are
+    counted per column: two narrow shuffles instead of one expansion of every
+    row into a wide slot per column.
+    """
     f = load(spark, folder, "flights")
     names = [n for n, _ in f.dtypes]
-    aggs = []
-    for n in names:
-        aggs.append(F.count_distinct(n).alias(f"d__{n}"))
-        aggs.append(F.max(F.col(n).isNull().cast("int")).alias(f"z__{n}"))
-    wide = f.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(n).alias("column_name"), F.col(f"d__{n}").alias("n_distinct"),
-                 (F.col(f"d__{n}") + F.col(f"z__{n}")).alias("n_distinct_with_null"))
-        for n in names
-    ])
-    return wide.select(F.inline(rows))
+    pairs = f.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), _as_key(n, t).alias("v")) for i, (n, t) in enumerate(f.dtypes)
+    ])).alias("p")).select("p.i", "p.v")
+    distinct = pairs.distinct()
+    counts = distinct.groupBy("i").agg(
+        F.count("v").alias("n_distinct"), F.max(F.col("v").isNull().cast("int")).alias("_z")
+    )
+    label = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("i") + 1)
+    return counts.select(
+        label.alias("column_name"), "n_distinct", (F.col("n_distinct") + F.col("_z")).alias("n_distinct_with_null")
+    )
 
 
 def flight_distinct_counts_sql(columns: list[tuple[str, str]]) -> str:

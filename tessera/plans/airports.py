@@ -10,6 +10,8 @@ pass that grows with the data.
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.clustering import BisectingKMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,3 +142,16 @@ def airport_single_link_clusters(spark: SparkSession, folder: str, k: int = 4) -
     dist = S.pairwise_distances(p, "origin", PROFILE_COLUMNS)
     cl = S.single_link(p.select(F.col("origin").alias("id")), dist, k)
     return cl.select(F.col("id").alias("airport"), "cluster")
+
+
+def airport_bisecting_clusters(spark: SparkSession, folder: str, k: int = 4, seed: int = 7) -> DataFrame:
+    """Top-down hierarchical clusters of the complete profiles (bisecting k-means) cut into ``k`` groups.
+
+    Stands in where complete or average linkage would be wanted: it splits the
+    largest cluster in two until ``k`` remain, distributed by ``pyspark.ml``,
+    without a pairwise distance matrix.  Returns (airport, cluster).
+    """
+    p = complete_profiles(spark, folder)
+    data = VectorAssembler(inputCols=PROFILE_COLUMNS, outputCol="_x").transform(p)
+    model = BisectingKMeans(k=k, seed=seed, featuresCol="_x", predictionCol="cluster").fit(data)
+    return model.transform(data).select(F.col("origin").alias("airport"), "cluster")

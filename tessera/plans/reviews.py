@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import columns as C
 from tessera.operators import text as X
+from tessera.operators.sampling import uniform_draw
 from tessera.session import output_path
 from tessera.sources.tables import load
 
@@ -129,10 +130,13 @@ SELECT 'text_length', count(text_length), avg(text_length), stddev_samp(text_len
 
 
 def stratified_review_sample(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    """Seeded per-label Bernoulli sample that brings the positive class down to the negative count."""
+    """Seeded per-row draw keeping every negative and a share n0/n1 of positives; counts per label."""
     r = unique_reviews(spark, folder).withColumn("label", review_label().cast("int"))
     counts = {row["label"]: row["count"] for row in r.groupBy("label").count().collect()}
     n0, n1 = counts.get(0, 0), counts.get(1, 0)
-    fractions = {0: 1.0, 1: (n0 / n1) if n1 else 0.0}
-    sample = r.sampleBy("label", fractions, seed)
+    share = (n0 / n1) if n1 else 0.0
+    # The draw hashes the whole (deduplicated) row with the seed, so the same seed
+    # keeps the same rows however the table is split into partitions.
+    draw = uniform_draw([F.col(c) for c in r.columns], seed)
+    sample = r.where((F.col("label") == 0) | (draw < F.lit(share)))
     return sample.groupBy("label").agg(F.count(F.lit(1)).alias("n_sampled"))

@@ -144,11 +144,12 @@ def two_hop_without_direct(routes: DataFrame) -> DataFrame:
     )
 
 
-def hop_distances(routes: DataFrame, start: str, max_hops: int) -> DataFrame:
+def hop_distances(routes: DataFrame, start: str, max_hops: int, goal: str | None = None) -> DataFrame:
     """Breadth-first hop distance from ``start`` to every node within ``max_hops``.
 
     Each round joins the frontier with the routes and keeps nodes not seen before.
-    Returns (id, hops).
+    With ``goal`` the search stops after the round that reaches it, since no
+    shortest path to it uses a farther node.  Returns (id, hops).
     """
     spark = routes.sparkSession
     r = materialize_small(routes.select("src", "dst").distinct())
@@ -165,21 +166,27 @@ def hop_distances(routes: DataFrame, start: str, max_hops: int) -> DataFrame:
         seen = seen.unionByName(nxt.select("id", F.lit(k).alias("hops")))
         seen = cut_lineage(seen) if k % CHECKPOINT_EVERY == 0 else seen.cache()
         frontier = nxt
+        if goal is not None and nxt.where(F.col("id") == goal).limit(1).count() > 0:
+            break
     return seen
 
 
-def all_shortest_paths(routes: DataFrame, start: str, goal: str, max_hops: int = 10) -> DataFrame:
+def all_shortest_paths(
+    routes: DataFrame, start: str, goal: str, max_hops: int = 10, distances: DataFrame | None = None
+) -> DataFrame:
     """Every shortest path in hops from ``start`` to ``goal`` (at most ``max_hops``).
 
     Distances come from a breadth-first search over nodes; paths are then grown
     only along edges that step from distance k to k+1 into nodes that still reach
     ``goal`` on a shortest path, so no partial path is ever discarded and the
-    work is proportional to the output.  Returns (path array<string>, hops int).
+    work is proportional to the output.  ``distances`` may hold hop distances
+    from ``start`` computed before (id, hops), saving the search.  Returns
+    (path array<string>, hops int).
     """
     spark = routes.sparkSession
     if start == goal:
         return spark.createDataFrame([([start], 0)], "path array<string>, hops int")
-    dist = materialize_small(hop_distances(routes, start, max_hops))
+    dist = materialize_small(distances if distances is not None else hop_distances(routes, start, max_hops, goal))
     found = dist.where(F.col("id") == goal).select("hops").take(1)
     if not found:
         return spark.createDataFrame([], "path array<string>, hops int")

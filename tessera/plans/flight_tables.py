@@ -64,7 +64,9 @@ def check_same_schema(batch: DataFrame, existing: T.StructType) -> None:
         raise ValueError(f"batch schema {got} differs from table schema {want}")
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], check_schema: bool = True) -> None:
+def overwrite_partitions(
+    df: DataFrame, path: str, partition_cols: list[str], check_schema: bool = True, spread_by: str | None = "flight_id"
+) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
     When the table already exists and ``check_schema`` is set, a batch whose
@@ -79,9 +81,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], ch
             existing = None
         if existing is not None:
             check_same_schema(df, existing)
-    # Co-locate each month's rows so a partition folder gets few, large files.
+    # Range-partition on the partition columns plus a spreading key: every task
+    # holds a contiguous slice of (mostly) one partition value, so a folder gets
+    # a few large files and a big month is still written by many tasks.
+    order = [*partition_cols, *([spread_by] if spread_by and spread_by in df.columns else [])]
     (
-        df.repartition(*partition_cols)
+        df.repartitionByRange(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

@@ -113,14 +113,18 @@ WHERE r2.d <> r1.s AND NOT EXISTS (SELECT 1 FROM r r3 WHERE r3.s = r1.s AND r3.d
 """
 
 
-def default_path_ends(spark: SparkSession, folder: str, max_hops: int = 10) -> tuple[str, str]:
-    """Default ends for :func:`shortest_hop_paths`: the busiest origin and the airport
-    farthest from it in hops (smallest code on ties)."""
+def _busiest_origin(spark: SparkSession, folder: str) -> str:
     f = load(spark, folder, "flights")
-    start = f.groupBy("origin").count().orderBy(F.desc("count"), F.asc("origin")).take(1)[0]["origin"]
+    return f.groupBy("origin").count().orderBy(F.desc("count"), F.asc("origin")).take(1)[0]["origin"]
+
+
+def default_path_ends(spark: SparkSession, folder: str, max_hops: int = 10) -> tuple[str, str, DataFrame]:
+    """Default ends for :func:`shortest_hop_paths`: the busiest origin and the airport
+    farthest from it in hops (smallest code on ties), with the hop distances found."""
+    start = _busiest_origin(spark, folder)
     dist = G.hop_distances(route_pairs(spark, folder), start, max_hops)
     goal = dist.orderBy(F.desc("hops"), F.asc("id")).take(1)[0]["id"]
-    return start, goal
+    return start, goal, dist
 
 
 def shortest_hop_paths(
@@ -131,8 +135,11 @@ def shortest_hop_paths(
     max_hops: int = 10,
 ) -> DataFrame:
     """All shortest routes in hops between two airports, up to ``max_hops``."""
+    dist = None
     if start is None or goal is None:
-        d_start, d_goal = default_path_ends(spark, folder, max_hops)
+        d_start, d_goal, d_dist = default_path_ends(spark, folder, max_hops)
+        if start is None or start == d_start:
+            dist = d_dist
         start = start or d_start
         goal = goal or d_goal
-    return G.all_shortest_paths(route_pairs(spark, folder), start, goal, max_hops)
+    return G.all_shortest_paths(route_pairs(spark, folder), start, goal, max_hops, distances=dist)

@@ -45,11 +45,18 @@ def sentiment_pipeline() -> Pipeline:
 
 
 def balanced_sample(df: DataFrame, label: str, seed: int) -> DataFrame:
-    """Seeded stratified sample keeping every minority row and about as many of each other class."""
+    """Seeded stratified sample keeping every minority row and about as many of each other class.
+
+    Each row's draw hashes the row with the seed, so the sample does not
+    depend on how the table is partitioned.
+    """
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     smallest = min(counts.values())
-    fractions = {k: min(1.0, smallest / n) for k, n in counts.items()}
-    return df.sampleBy(label, fractions, seed)
+    draw = uniform_draw([F.col(c) for c in df.columns], seed)
+    keep = F.lit(False)
+    for value, n in counts.items():
+        keep = keep | ((F.col(label) == F.lit(value)) & (draw < F.lit(min(1.0, smallest / n))))
+    return df.where(keep)
 
 
 def heaviest_terms(model: PipelineModel, n: int = TOP_TERMS) -> list[tuple[str, float]]:

@@ -106,14 +106,17 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
         .distinct()
     )
+    # Each step reads its input twice, so a plan kept across rounds would double
+    # in size every step: every round is checkpointed, which also bounds the
+    # recomputation after a lost executor to one round.
     e = cut_lineage(e)
+    n_old = e.count()
     for _ in range(max_rounds):
         nxt = cut_lineage(_star_step(_star_step(e, large=True), large=False))
-        same = (
-            nxt.join(e, ["a", "b"], "left_anti").limit(1).count() == 0
-            and e.join(nxt, ["a", "b"], "left_anti").limit(1).count() == 0
-        )
-        e = nxt
+        n_new = nxt.count()
+        # Both are sets of edges: equal sizes and no new edge mean no change.
+        same = n_new == n_old and nxt.join(e, ["a", "b"], "left_anti").limit(1).count() == 0
+        e, n_old = nxt, n_new
         if same:
             break
     centre = e.select(F.col("b").alias("id"), F.col("a").alias("component"))

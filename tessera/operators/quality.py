@@ -209,3 +209,29 @@ def cramers_v_table(counts: DataFrame, attribute: str, value: str, target: str,
     chi2 = F.col("_n") * (F.col("_s") - 1)
     v = F.when(k > 0, F.sqrt(F.greatest(chi2, F.lit(0.0)) / (F.col("_n") * k)))
     return per.select(F.col(attribute), v.alias("cramers_v"))
+
+
+# --------------------------------------------------------------------------- keys and dependencies
+
+def surrogate_key(df: DataFrame, order: Sequence[str], name: str = "id") -> DataFrame:
+    """A consecutive 1-based key in ``order`` (end it with a unique column), without a one-task sort."""
+    from tessera.operators.relational import global_rank
+
+    return global_rank(df, order, name)
+
+
+def functional_dependencies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Ordered pairs (a, b) of ``cols`` where every value of a goes with a single value of b.
+
+    One grouped aggregate per determining column counts the distinct values of
+    every other column inside each group; a pair holds when no group has two.
+    """
+    rows = []
+    for a in cols:
+        others = [b for b in cols if b != a]
+        if not others:
+            continue
+        per = df.groupBy(a).agg(*[F.count_distinct(b).alias(b) for b in others])
+        worst = per.agg(*[F.max(b).alias(b) for b in others]).first()
+        rows += [(a, b) for b in others if (worst[b] or 0) <= 1]
+    return df.sparkSession.createDataFrame(rows, "determinant string, dependent string")

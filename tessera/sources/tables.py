@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.sources import schemas
@@ -63,3 +64,18 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
+
+
+def read_labelled_texts(spark: SparkSession, labels_path: str, text_dir: str, id_col: str = "id") -> DataFrame:
+    """A tab-separated label table joined with one text file per record.
+
+    Each file in ``text_dir`` holds one record whose id is the file name without
+    its extension; its whole text is read as one value with line breaks turned
+    into spaces.  Returns the label columns plus ``text`` (null where no file).
+    """
+    labels = spark.read.option("sep", "\t").option("header", True).csv(labels_path)
+    texts = spark.read.text(text_dir, wholetext=True).select(
+        F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1).alias(id_col),
+        F.regexp_replace("value", r"\r?\n", " ").alias("text"),
+    )
+    return labels.join(texts, id_col, "left")

@@ -63,3 +63,23 @@ def test_hashing_tfidf_weights_rare_terms_higher(spark):
     rows = X.hashing_tfidf(docs, "tokens", features=64).collect()
     v = rows[1]["tfidf"]
     assert len(v.indices) == 2 and min(v.values) == 0.0 and max(v.values) > 0.0
+
+
+def test_linear_discriminant_matches_closed_form(spark):
+    import numpy as np
+    from pyspark.ml.linalg import Vectors
+
+    rng = np.random.default_rng(3)
+    # Made-up two-class data with a shared covariance.
+    x0 = rng.normal([0, 0], [1, 2], size=(200, 2))
+    x1 = rng.normal([2, 1], [1, 2], size=(100, 2))
+    rows = [(Vectors.dense(v), 0.0) for v in x0] + [(Vectors.dense(v), 1.0) for v in x1]
+    df = spark.createDataFrame(rows, ["f", "label"])
+    w, b = S.linear_discriminant(df, "f", "label", ridge=0.0)
+    m0, m1 = x0.mean(0), x1.mean(0)
+    pooled = ((x0 - m0).T @ (x0 - m0) + (x1 - m1).T @ (x1 - m1)) / 298
+    want = np.linalg.solve(pooled, m1 - m0)
+    assert np.allclose(w, want, rtol=1e-6)
+    assert b == pytest.approx(-0.5 * (m0 + m1) @ want + np.log(100 / 200), rel=1e-6)
+    scored = S.discriminant_scores(df, "f", w, b).collect()
+    assert all(r["prediction"] == float(r["score"] > 0) for r in scored)

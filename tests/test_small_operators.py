@@ -83,3 +83,17 @@ def test_linear_discriminant_matches_closed_form(spark):
     assert b == pytest.approx(-0.5 * (m0 + m1) @ want + np.log(100 / 200), rel=1e-6)
     scored = S.discriminant_scores(df, "f", w, b).collect()
     assert all(r["prediction"] == float(r["score"] > 0) for r in scored)
+
+
+def test_random_fourier_features_approximate_the_rbf_kernel(spark):
+    import numpy as np
+    from pyspark.ml.linalg import Vectors
+
+    # Made-up points at varied distances.
+    pts = [[0.0, 0.0], [0.3, 0.1], [1.0, -0.5], [2.0, 2.0]]
+    df = spark.createDataFrame([(i, Vectors.dense(p)) for i, p in enumerate(pts)], ["id", "f"])
+    z = {r["id"]: r["z"].toArray() for r in S.random_fourier_features(df, "f", "z", 4000, 0.5, seed=1).collect()}
+    for i in range(4):
+        for j in range(4):
+            want = np.exp(-0.5 * np.sum((np.array(pts[i]) - np.array(pts[j])) ** 2))
+            assert abs(z[i] @ z[j] - want) < 0.06

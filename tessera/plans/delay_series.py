@@ -93,3 +93,27 @@ SELECT origin, fl_date, mean_delay, dayofyear(fl_date) / 365.0 AS portion_year,
   CASE WHEN row_number() OVER (PARTITION BY origin ORDER BY fl_date) <= {TRAIN_DAYS} THEN 'train' ELSE 'test' END AS part
 FROM s
 """
+
+
+def make_windows_multi(
+    series: DataFrame, key: str, order: str, values: list[str], target: str, size: int, horizon: int
+) -> DataFrame:
+    """Multivariate windows per ``key``: ``size`` rows of ``values`` and ``target`` ``horizon`` steps on.
+
+    Like :func:`make_windows`, but each input step is a struct of several
+    measures and the target is its own column.  Returns (key, start ``order``,
+    inputs array<struct>, target).
+    """
+    w = Window.partitionBy(key).orderBy(order)
+    step = F.struct(*[F.col(v) for v in values])
+    return (
+        series.select(
+            key,
+            F.col(order).alias(f"start_{order}"),
+            F.collect_list(step).over(w.rowsBetween(0, size - 1)).alias("inputs"),
+            F.lead(target, size + horizon - 1).over(w).alias("target"),
+            F.count(F.lit(1)).over(w.rowsBetween(0, Window.unboundedFollowing)).alias("_left"),
+        )
+        .where((F.col("_left") >= size + horizon) & (F.size("inputs") == size))
+        .drop("_left")
+    )

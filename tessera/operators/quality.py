@@ -235,3 +235,31 @@ def functional_dependencies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         worst = per.agg(*[F.max(b).alias(b) for b in others]).first()
         rows += [(a, b) for b in others if (worst[b] or 0) <= 1]
     return df.sparkSession.createDataFrame(rows, "determinant string, dependent string")
+
+
+# --------------------------------------------------------------------------- encoding
+
+# Most levels a category may have to be spread into indicator columns.
+MAX_LEVELS = 1000
+
+
+def one_hot(df: DataFrame, col: str, drop: str | None = None, prefix: str | None = None) -> DataFrame:
+    """0/1 indicator columns ``<prefix>_<level>`` for the levels of ``col`` (sorted; null gets none).
+
+    ``drop``: None keeps every level, 'first' drops the first level,
+    'if_binary' drops the first level only when there are two, and any other
+    value drops that named level.  The level list is collected after its size
+    is checked against :data:`MAX_LEVELS`.
+    """
+    prefix = prefix or col
+    levels_df = df.select(col).where(F.col(col).isNotNull()).distinct()
+    if levels_df.limit(MAX_LEVELS + 1).count() > MAX_LEVELS:
+        raise ValueError(f"{col} has more than {MAX_LEVELS} levels")
+    levels = sorted(r[0] for r in levels_df.collect())
+    if drop == "first" or (drop == "if_binary" and len(levels) == 2):
+        levels = levels[1:]
+    elif drop not in (None, "first", "if_binary"):
+        levels = [v for v in levels if v != drop]
+    return df.select("*", *[
+        F.when(F.col(col) == F.lit(v), 1).otherwise(0).alias(f"{prefix}_{v}") for v in levels
+    ])

@@ -97,3 +97,19 @@ def test_random_fourier_features_approximate_the_rbf_kernel(spark):
         for j in range(4):
             want = np.exp(-0.5 * np.sum((np.array(pts[i]) - np.array(pts[j])) ** 2))
             assert abs(z[i] @ z[j] - want) < 0.06
+
+
+@pytest.mark.parametrize("drop,expected", [
+    (None, ["c_a", "c_b", "c_c"]), ("first", ["c_b", "c_c"]), ("if_binary", ["c_a", "c_b", "c_c"]), ("b", ["c_a", "c_c"]),
+])
+def test_one_hot_drop_variants(spark, drop, expected):
+    df = spark.createDataFrame([("a",), ("b",), ("c",), (None,), ("a",)], "c string")
+    out = Q.one_hot(df, "c", drop)
+    assert out.columns[1:] == expected
+    rows = out.collect()
+    assert all(sum(r[x] for x in expected) == (1 if r["c"] in [e[2:] for e in expected] else 0) for r in rows)
+
+
+def test_one_hot_binary_drops_first(spark):
+    df = spark.createDataFrame([("no",), ("yes",)], "c string")
+    assert Q.one_hot(df, "c", "if_binary").columns == ["c", "c_yes"]

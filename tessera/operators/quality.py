@@ -263,3 +263,46 @@ def one_hot(df: DataFrame, col: str, drop: str | None = None, prefix: str | None
     return df.select("*", *[
         F.when(F.col(col) == F.lit(v), 1).otherwise(0).alias(f"{prefix}_{v}") for v in levels
     ])
+
+
+# --------------------------------------------------------------------------- random imputation
+
+# Quantile grid of the inverse distribution used for numeric random imputation.
+RANDOM_IMPUTE_STEPS = 100
+
+
+def impute_random(df: DataFrame, col: str, key: str, seed: int, categorical: bool = False) -> DataFrame:
+    """Missing values of ``col`` drawn from its observed distribution, seeded by a hash of ``key``.
+
+    Categories are drawn by their cumulative shares (level count checked
+    against :data:`MAX_LEVELS`); numbers by the inverse of the distribution
+    given by its percentiles on a grid of :data:`RANDOM_IMPUTE_STEPS`, linearly
+    interpolated.  Present values are unchanged.
+    """
+    from tessera.operators.sampling import uniform_draw
+
+    u = uniform_draw(key, seed)
+    present = df.where(F.col(col).isNotNull())
+    if categorical:
+        counts = present.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+        if counts.limit(MAX_LEVELS + 1).count() > MAX_LEVELS:
+            raise ValueError(f"{col} has more than {MAX_LEVELS} levels")
+        levels = sorted((r[col], r["n"]) for r in counts.collect())
+        total = sum(n for _, n in levels)
+        chain = F.lit(None).cast(dict(df.dtypes)[col])
+        cum = 0
+        for value, n in levels:
+            cum += n
+            chain = F.when(chain.isNull() & (u * total < F.lit(cum)), F.lit(value)).otherwise(chain)
+        fill = chain
+    else:
+        probs = [i / RANDOM_IMPUTE_STEPS for i in range(RANDOM_IMPUTE_STEPS + 1)]
+        qs = present.agg(F.percentile(col, probs)).first()[0]
+        if qs is None:
+            return df
+        pos = u * RANDOM_IMPUTE_STEPS
+        idx = F.least(F.floor(pos).cast("int"), F.lit(RANDOM_IMPUTE_STEPS - 1))
+        lo = F.element_at(F.array(*[F.lit(float(q)) for q in qs]), idx + 1)
+        hi = F.element_at(F.array(*[F.lit(float(q)) for q in qs]), idx + 2)
+        fill = lo + (pos - idx) * (hi - lo)
+    return df.withColumn(col, F.coalesce(F.col(col), fill.cast(dict(df.dtypes)[col])))

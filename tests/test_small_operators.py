@@ -113,3 +113,19 @@ def test_one_hot_drop_variants(spark, drop, expected):
 def test_one_hot_binary_drops_first(spark):
     df = spark.createDataFrame([("no",), ("yes",)], "c string")
     assert Q.one_hot(df, "c", "if_binary").columns == ["c", "c_yes"]
+
+
+def test_random_imputation_follows_the_observed_distribution(spark):
+    # Made-up rows: 'a' three times as common as 'b'; numbers uniform on 0..100; every fifth value missing.
+    rows = [(i, None if i % 5 == 0 else ("a" if i % 4 else "b"), None if i % 5 == 0 else float(i % 101))
+            for i in range(20000)]
+    df = spark.createDataFrame(rows, "id long, cat string, x double")
+    filled = Q.impute_random(Q.impute_random(df, "cat", "id", 3, categorical=True), "x", "id", 4)
+    assert filled.where("cat IS NULL OR x IS NULL").count() == 0
+    new = filled.join(df.where("cat IS NULL").select("id"), "id")
+    share_a = new.where("cat = 'a'").count() / new.count()
+    assert abs(share_a - 0.75) < 0.03
+    lo, hi, mean = new.agg(F.min("x"), F.max("x"), F.avg("x")).first()
+    assert lo >= 0 and hi <= 100 and abs(mean - 50) < 2.5
+    kept = filled.join(df.where("cat IS NOT NULL").select("id", F.col("cat").alias("c0")), "id")
+    assert kept.where("cat != c0").count() == 0

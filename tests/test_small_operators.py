@@ -129,3 +129,21 @@ def test_random_imputation_follows_the_observed_distribution(spark):
     assert lo >= 0 and hi <= 100 and abs(mean - 50) < 2.5
     kept = filled.join(df.where("cat IS NOT NULL").select("id", F.col("cat").alias("c0")), "id")
     assert kept.where("cat != c0").count() == 0
+
+
+@pytest.mark.parametrize("how", ["minmax", "standard", "robust"])
+def test_rescale_fits_on_the_given_part(spark, how):
+    import numpy as np
+
+    vals = [1.0, 2.0, 4.0, 8.0, 16.0, 100.0]
+    df = spark.createDataFrame([(i, v, i < 4) for i, v in enumerate(vals)], "id int, x double, train boolean")
+    fit = np.array(vals[:4])
+    got = [r["x"] for r in S.rescale(df, ["x"], how, fit_on=df.where("train")).orderBy("id").collect()]
+    if how == "minmax":
+        want = (np.array(vals) - fit.min()) / (fit.max() - fit.min())
+    elif how == "standard":
+        want = (np.array(vals) - fit.mean()) / fit.std(ddof=1)
+    else:
+        q1, med, q3 = np.percentile(fit, [25, 50, 75])
+        want = (np.array(vals) - med) / (q3 - q1)
+    assert np.allclose(got, want)

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 # Largest row count broadcast to every executor by :func:`broadcast_if_small`.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -125,14 +127,18 @@ def global_rank(df: DataFrame, order: Sequence[str | Column], name: str = "rank"
     Rows are range-partitioned on the sort keys and sorted within partitions; the
     position inside a partition comes from ``monotonically_increasing_id`` and the
     partition's offset from a per-partition count (one row per partition, a
-    bounded broadcast).  ``order`` must be a total order.
+    bounded broadcast).  Range bounds come from a sample that differs from one run
+    of a plan to the next, so the partitioned rows are stored once and both the
+    counts and the result read that copy.  ``order`` must be a total order.
     """
     order_cols = _cols(order)
     sorted_parts = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    tagged = sorted_parts.select(
-        "*",
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
+    tagged = cut_lineage(
+        sorted_parts.select(
+            "*",
+            F.spark_partition_id().alias("_pid"),
+            F.monotonically_increasing_id().alias("_mid"),
+        )
     )
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

@@ -89,7 +89,7 @@ def _star_step(edges: DataFrame, large: bool) -> DataFrame:
     )
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Weakly connected components by alternating large-star and small-star steps.
 
     The published large-star / small-star method (Kiveris et al., 2014) rewires
@@ -111,7 +111,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     # recomputation after a lost executor to one round.
     e = cut_lineage(e)
     n_old = e.count()
-    for _ in range(max_rounds):
+    while True:
         nxt = cut_lineage(_star_step(_star_step(e, large=True), large=False))
         n_new = nxt.count()
         # Both are sets of edges: equal sizes and no new edge mean no change.

@@ -123,11 +123,11 @@ def simplest(found: dict[str, tuple[int, float]]) -> dict[str, float]:
     }
 
 
-def fit(labelled: DataFrame, surprise: float = 4.0) -> Lexicon:
+def fit(labelled: DataFrame, surprise: float = 12.0) -> Lexicon:
     """Learn from labelled texts (doc_id, text, toxic).
 
-    A stem is listed if it occurs in toxic texts more often than chance allows, by
-    ``surprise`` standard deviations; its weight is its log odds.  A two-word phrase with a
+    A stem is listed if chance alone would put it into so many toxic texts with a
+    probability below exp(-``surprise``); its weight is its log odds.  A two-word phrase with a
     listed stem is an exception if clean texts hold it as often as toxic ones do.
     Without labels of both kinds the lexicon is empty.
     """
@@ -138,10 +138,11 @@ def fit(labelled: DataFrame, surprise: float = 4.0) -> Lexicon:
     if not bad or not good:
         return Lexicon({}, set())
     share = bad / (bad + good)
-    n, expected = F.col("toxic") + F.col("clean"), (F.col("toxic") + F.col("clean")) * share
-    unusual = _counted(sample, stems).where(
-        (F.col("toxic") >= 3) & (F.col("toxic") - expected > surprise * F.sqrt(n * share * (1 - share)))
-    )
+    n = F.col("toxic") + F.col("clean")
+    # The relative entropy bound on the binomial tail.
+    excess = F.col("toxic") * F.log(F.col("toxic") / (n * share))
+    excess += F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (n * (1 - share)))).otherwise(0.0)
+    unusual = _counted(sample, stems).where((F.col("toxic") > n * share) & (excess > surprise))
     odds = F.log((F.col("toxic") + 0.5) / (bad + 1)) - F.log((F.col("clean") + 0.5) / (good + 1))
     listed = unusual.select("item", "toxic", odds.alias("w")).where("w > 0").collect()
     terms = simplest({r["item"]: (r["toxic"], r["w"]) for r in listed})
@@ -152,7 +153,7 @@ def fit(labelled: DataFrame, surprise: float = 4.0) -> Lexicon:
 
     common = _counted(sample, phrases).where(f"clean >= 5 and clean / {good} >= toxic / {bad}")
     lexicon = Lexicon(terms, {r["item"] for r in common.select("item").collect()})
-    found = score(sample.select("doc_id", "text", "toxic"), lexicon, keep=["toxic"]).select("total", "density", "toxic").toPandas()
+    found = sample.select("toxic", rating(sample.sparkSession, lexicon)("text").alias("r")).select("toxic", "r.total", "r.density").toPandas()
     x = np.column_stack([np.ones(len(found)), found["total"], found["density"]])
     lexicon.curve = tuple(_logistic(x, found["toxic"].to_numpy(float)))
     return lexicon
@@ -170,13 +171,9 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     return beta
 
 
-def score(docs: DataFrame, lexicon: Lexicon, keep: list[str] | None = None) -> DataFrame:
-    """``doc_id``, the columns ``keep``, ``score`` (0 to 1), ``total`` and ``density`` of each text.
-
-    Whole texts count.  Null and empty texts score as texts without any term; repeated
-    rows score alike.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast((lexicon.terms, lexicon.exceptions, lexicon.curve))
+def rating(spark: SparkSession, lexicon: Lexicon):
+    """A function from a text column to its (score, total, density)."""
+    shared = spark.sparkContext.broadcast((lexicon.terms, lexicon.exceptions, lexicon.curve))
 
     @F.pandas_udf("score double, total double, density double")
     def rate(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -187,7 +184,16 @@ def score(docs: DataFrame, lexicon: Lexicon, keep: list[str] | None = None) -> D
             z = base + by_total * found[:, 0] + by_density * found[:, 1]
             yield pd.DataFrame({"score": 1 / (1 + np.exp(-np.clip(z, -30, 30))), "total": found[:, 0], "density": found[:, 1]})
 
-    return docs.select("doc_id", *(keep or []), rate("text").alias("_r")).select("doc_id", *(keep or []), "_r.*")
+    return rate
+
+
+def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``doc_id``, ``score`` (0 to 1), ``total`` and ``density`` of each text.
+
+    Whole texts count.  Null and empty texts score as texts without any term; repeated
+    rows score alike; other columns are dropped.
+    """
+    return docs.select("doc_id", rating(docs.sparkSession, lexicon)("text").alias("_r")).select("doc_id", "_r.*")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:

@@ -8,8 +8,10 @@ machine, so they can meet in a shuffle.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,6 +57,29 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def frames(parts: Iterable[tuple], names: list[str], rows: int = 1 << 18) -> Iterator[pd.DataFrame]:
+    """Frames of about ``rows`` rows from (doc_id, array, ...) tuples with equally long arrays.
+
+    One large frame passes to Spark much faster than one per document.
+    """
+    held, size = [], 0
+
+    def joined() -> pd.DataFrame:
+        ids, *columns = zip(*held, strict=True)
+        data = {"doc_id": np.repeat(np.array(ids, np.int64), [len(a) for a in columns[0]])}
+        return pd.DataFrame(data | {n: np.concatenate(c) for n, c in zip(names, columns, strict=True)})
+
+    for part in parts:
+        if len(part[1]):
+            held.append(part)
+            size += len(part[1])
+        if size >= rows:
+            yield joined()
+            held, size = [], 0
+    if held:
+        yield joined()
+
+
 def in_part(column: str, modulus: int, remainder: int) -> Column:
     """True where the crc32 of the id written as text leaves ``remainder``."""
     return F.crc32(F.col(column).cast("string")) % modulus == remainder

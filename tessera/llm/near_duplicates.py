@@ -1,16 +1,16 @@
 """Near-duplicate documents by a chosen-path set similarity join.
 
 A document's set holds its distinct word shingles.  Several independent trees branch the
-documents: at each node the smallest element of a set under a random order chooses the
-branch, so similar sets tend to stay together.  Nodes with few documents are compared; larger
-ones branch again, along two paths at a time.  What is still crowded at the lowest level
-consists of near copies of each other.
-
-Comparing all pairs of a large group of copies would take the square of its size.  Each
-member is instead linked to the most similar of a few leaders first, and after that only
-documents of a node that are not yet connected are compared with each other.  So no
-connection is lost, while a group of copies needs about as many comparisons as it has
-members.  Short sketches rule out dissimilar pairs; every link is confirmed on full sets.
+documents: the smallest elements of a set under random orders choose its branches, so
+similar sets tend to stay together.  Nodes with few documents are compared exhaustively;
+crowded ones branch again, on longer paths and with as many branches as keep a pair at the
+threshold together.  A pair of similarity 0.8 meets in some tree with a probability of
+0.998, a closer one more surely.
+
+What is still crowded at the last level are close copies of each other.  They are linked to
+the most similar of a few leaders, in every node before any other comparison, so a group of
+copies needs about as many comparisons as it has members.  Short sketches rule out dissimilar
+pairs; every link is confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import stored
@@ -31,8 +32,9 @@ from tessera.session import cut_lineage, ship_by_value
 from tessera.sources.tables import load
 
 TREES = 12
-LEVELS = 3
-TOKENS = 2 * LEVELS - 1
+# (elements, branches) of the paths below a crowded node, by level: 0.8 ** -3 is 2, 0.8 ** -6 is 4.
+PATHS = [(3, 2), (6, 4)]
+TOKENS = 64
 NODE_SIZE = 32
 LEADERS = 8
 ORDERS = 128
@@ -63,7 +65,7 @@ def minima(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """Set size, set key, 128-bit sketch and the branches of all trees for each document."""
+    """Set size, set key, 128-bit sketch and some smallest elements of each document's set."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -78,7 +80,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
                 columns["bits1"][full], columns["bits2"][full] = packed[:, 0], packed[:, 1]
                 for name, salt in (("key1", 1), ("key2", 2)):
                     columns[name][full] = [mix(sets[k] ^ np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64) for k in full]
-                branches = (low[:, : TREES * TOKENS] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                branches = (low[:, :TOKENS] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 for k, own in zip(full, branches, strict=True):
                     tokens[k] = own
             yield out.assign(**columns, tokens=tokens)
@@ -88,32 +90,36 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def bits_apart(a: str, b: str) -> Column:
-    """In how many bits the sketches differ; ``a`` and ``b`` are column prefixes."""
-    apart = [F.bit_count(F.col(f"{a}bits{k}").bitwiseXOR(F.col(f"{b}bits{k}"))) for k in (1, 2)]
-    return apart[0] + apart[1]
+def _path(level: int, branch: int, length: int) -> Column:
+    """The elements of a set that choose its path, under orders that differ by tree and branch."""
+    steps = F.sequence(F.lit(0), F.lit(length - 1))
+    return F.transform(
+        steps, lambda k: F.get("tokens", F.pmod(F.xxhash64("tree", F.lit(level), F.lit(branch), k), F.lit(TOKENS)).cast("int"))
+    )
 
 
 def nodes(sets: DataFrame) -> DataFrame:
-    """(node, id, bits1, bits2): where each set ends up in the trees, without lone ones."""
-    tree = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.slice("tokens", t * TOKENS + 1, TOKENS)))
-    rows = sets.select("id", "bits1", "bits2", tree.alias("tree", "path"))
-    rows = rows.withColumn("node", F.xxhash64("tree", F.get("path", F.lit(0)))).drop("tree")
-    ended = []
-    for level in range(LEVELS):
-        sizes = cut_lineage(rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"))
-        shared = stored(rows.join(sizes, "node"))
-        last = level == LEVELS - 1
-        ended.append(shared if last else shared.where(F.col("n") <= NODE_SIZE))
-        branches = [F.xxhash64("node", F.lit(k), F.get("path", F.lit(2 * level + k))) for k in (1, 2)]
-        rows = shared.where(F.col("n") > NODE_SIZE).withColumn("node", F.explode(F.array(*branches))).drop("n")
-    return reduce(DataFrame.unionAll, ended).select("node", "id", "bits1", "bits2")
-
-
-def leader_pairs(members: DataFrame) -> DataFrame:
-    """Each set with the most similar of its node's leaders, as (a, b)."""
+    """(node, id, bits1, bits2, crowded): where each set ends up in the trees, without lone ones."""
+    rows = sets.select("id", "bits1", "bits2", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token"))
+    rows, ended = rows.withColumn("node", F.xxhash64("tree", "token")).drop("token"), []
+    for level in range(len(PATHS) + 1):
+        sizes = cut_lineage(rows.groupBy("node").agg((F.count("*") > NODE_SIZE).alias("crowded"), F.count("*").alias("n")).where("n > 1"))
+        shared = stored(rows.join(sizes.drop("n"), "node"))
+        if level == len(PATHS):
+            ended.append(shared)
+            break
+        ended.append(shared.where("not crowded"))
+        length, branches = PATHS[level]
+        below = F.explode(F.array(*(F.xxhash64("node", _path(level, k, length)) for k in range(branches))))
+        crowded = shared.where("crowded").drop("crowded").join(sets.select("id", "tokens"), "id")
+        rows = crowded.select("id", "bits1", "bits2", "tree", below.alias("node"))
+    return reduce(DataFrame.unionByName, ended).select("node", "id", "bits1", "bits2", "crowded")
+
+
+def leader_pairs(members: DataFrame, turn: int = 0) -> DataFrame:
+    """Each set with the most similar of its node's leaders, as (a, b); each ``turn`` has others."""
     own = F.struct("id", "bits1", "bits2")
-    chosen = F.array(*(F.min_by(own, F.xxhash64("id", F.lit(k))) for k in range(LEADERS)))
+    chosen = F.array(*(F.min_by(own, F.xxhash64("id", F.lit(k + turn * LEADERS))) for k in range(LEADERS)))
     leaders = cut_lineage(members.groupBy("node").agg(F.array_distinct(chosen).alias("leaders")))
     apart = F.transform("leaders", lambda x: F.struct(
         (F.bit_count(x["bits1"].bitwiseXOR(F.col("bits1"))) + F.bit_count(x["bits2"].bitwiseXOR(F.col("bits2")))).alias("apart"),
@@ -149,26 +155,44 @@ def _components(links: DataFrame) -> DataFrame:
     return cut_lineage(connected_components(vertices, ends))
 
 
-def crossing_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Similar sketches of one node in different components, as (a, b, nth).
-
-    The members of a node's largest component need no comparison among each other, so each
-    of the remaining sets meets all others.  ``nth`` numbers a set's candidates in one
-    other component from the most similar on.
-    """
+def unconnected(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of nodes that hold more than one component, with their ``component``."""
     placed = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = stored(placed)
-    counts = placed.groupBy("node", "component").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("node").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-    split = cut_lineage(largest.where("parts > 1").select("node", "main"))
-    rest = placed.join(split, "node").where("component <> main").drop("main")
-    a = rest.select("node", *(F.col(c).alias(f"a_{c}") for c in ("id", "component", "bits1", "bits2")))
-    b = placed.select("node", *(F.col(c).alias(f"b_{c}") for c in ("id", "component", "bits1", "bits2")))
-    apart = bits_apart("a_", "b_")
-    near = a.join(b, "node").where((F.col("a_component") != F.col("b_component")) & (apart <= BITS_APART))
-    pairs = near.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"), F.col("b_component").alias("other"), apart.alias("apart")).distinct()
-    order = Window.partitionBy("a", "other").orderBy("apart", "b")
-    return stored(pairs.select("a", "b", F.row_number().over(order).alias("nth")))
+    parts = placed.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(cut_lineage(parts.where("low < high").select("node")), "node")
+
+
+def compared(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between the components within each node of at most ``NODE_SIZE`` sets."""
+    one, other = members.alias("one"), members.alias("other")
+    apart = [F.bit_count(F.col(f"one.bits{k}").bitwiseXOR(F.col(f"other.bits{k}"))) for k in (1, 2)]
+    similar = (F.col("one.node") == F.col("other.node")) & (F.col("one.component") != F.col("other.component"))
+    likely = one.join(other, similar & (apart[0] + apart[1] <= BITS_APART), "left_semi")
+    rows = likely.join(texts.withColumnRenamed("doc_id", "id"), "id").select("node", "id", "component", "bits1", "bits2", "text")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cached: dict[int, np.ndarray] = {}
+        every = (row for batch in batches for row in batch.itertuples(index=False))
+        for _, group in groupby(every, key=lambda row: row.node):
+            group, links = list(group), []
+            sets = {row.id: cached[row.id] if row.id in cached else shingles(row.text, width) for row in group}
+            cached = (cached if len(cached) < 2000 else {}) | sets
+            for k, a in enumerate(group):
+                for b in group[:k]:
+                    apart = ((a.bits1 ^ b.bits1) & (2**64 - 1)).bit_count() + ((a.bits2 ^ b.bits2) & (2**64 - 1)).bit_count()
+                    if a.component == b.component or apart > BITS_APART:
+                        continue
+                    x, y = sets[a.id], sets[b.id]
+                    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+                        continue
+                    both = len(np.intersect1d(x, y, assume_unique=True))
+                    if 100 * both >= percent * (len(x) + len(y) - both):
+                        links.append((a.id, b.id))
+            if links:
+                yield pd.DataFrame(links, columns=["a", "b"])
+
+    return cut_lineage(rows.repartition("node").sortWithinPartitions("node").mapInPandas(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -187,23 +211,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     texts = stored(docs.select("doc_id", "text").join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
 
     links = confirmed(leader_pairs(members), texts, width, percent)
+    apart = unconnected(members, _components(links))
+    links = links.unionAll(compared(apart.where("not crowded"), texts, width, percent))
+    links = links.unionAll(confirmed(leader_pairs(apart.where("crowded"), turn=1), texts, width, percent))
     components = _components(links)
-    candidates, tested, upto = crossing_pairs(members, components), 0, 4
-    while True:
-        ends = components.select("id", "component")
-        open_pairs = (
-            candidates.where(F.col("nth") > tested)
-            .join(ends.toDF("a", "part_a"), "a", "left").join(ends.toDF("b", "part_b"), "b", "left")
-            .where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b"))
-        )
-        if open_pairs.isEmpty():
-            break
-        now = open_pairs.where(F.col("nth") <= upto)
-        found = confirmed(now.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), texts, width, percent)
-        if not found.isEmpty():
-            links = links.unionAll(found)
-            components = _components(links)
-        tested, upto = upto, 8 * upto
 
     named = cut_lineage(classes.join(components, "id", "left").select("key1", "key2", F.coalesce("component", "id").alias("component_id")))
     placed = sets.select("doc_id", "n_shingles", "key1", "key2").join(named, ["key1", "key2"]).select("doc_id", "n_shingles", "component_id")

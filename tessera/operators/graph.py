@@ -163,11 +163,11 @@ def hop_distances(routes: DataFrame, start: str, max_hops: int, goal: str | None
             frontier.withColumnRenamed("id", "src").join(r, "src").select(F.col("dst").alias("id")).distinct()
             .join(seen, "id", "left_anti")
         )
-        nxt = nxt.cache()
+        nxt = cut_lineage(nxt)
         if nxt.limit(1).count() == 0:
             break
         seen = seen.unionByName(nxt.select("id", F.lit(k).alias("hops")))
-        seen = cut_lineage(seen) if k % CHECKPOINT_EVERY == 0 else seen.cache()
+        seen = cut_lineage(seen) if k % CHECKPOINT_EVERY == 0 else cut_lineage(seen)
         frontier = nxt
         if goal is not None and nxt.where(F.col("id") == goal).limit(1).count() > 0:
             break

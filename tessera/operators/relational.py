@@ -40,13 +40,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def materialize_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Cache an aggregate and broadcast it when its checked size allows.
+    """Store an aggregate once and broadcast it when its checked size allows.
 
     Used for per-group statistics that are joined back to their detail rows: the
     statistic is computed once, and the detail side is not shuffled when the
-    statistic table is small.
+    statistic table is small.  The copy belongs to this call alone, so a later call
+    reads the source anew.
     """
-    cached = df.cache()
+    cached = cut_lineage(df)
     n = cached.count()
     return F.broadcast(cached) if n <= max_rows else cached
 

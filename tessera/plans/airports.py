@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import stats as S
 from tessera.plans.flights import unique_flights
-from tessera.session import output_path
+from tessera.session import cut_lineage, output_path
 
 PROFILE_COLUMNS = ["n_flights", "mean_dep_delay", "mean_arr_delay", "mean_distance", "mean_taxi_out", "cancel_rate"]
 MIN_FLIGHTS = 20
@@ -34,7 +34,7 @@ def airport_profiles(spark: SparkSession, folder: str, min_flights: int = MIN_FL
         F.avg("taxi_out").alias("mean_taxi_out"),
         F.avg("cancelled").cast("double").alias("cancel_rate"),
     ).where(F.col("n_flights") >= min_flights)
-    return S.minmax_rescale(raw.cache(), PROFILE_COLUMNS)
+    return S.minmax_rescale(cut_lineage(raw), PROFILE_COLUMNS)
 
 
 AIRPORT_PROFILES_SQL = """
@@ -52,7 +52,7 @@ SELECT origin,
 
 def complete_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles without rows holding a null."""
-    return airport_profiles(spark, folder).dropna(subset=PROFILE_COLUMNS).cache()
+    return cut_lineage(airport_profiles(spark, folder).dropna(subset=PROFILE_COLUMNS))
 
 
 def airport_pca(spark: SparkSession, folder: str, target: str | None = None, share: float = 0.95) -> DataFrame:
@@ -108,19 +108,17 @@ def airport_kmeans(
     target = target or output_path(spark, "airport_kmeans")
     p = complete_profiles(spark, folder)
     n = p.count()
-    ks = [k for k in ks if k < n]
-    best = S.kmeans_restarts(p, "origin", PROFILE_COLUMNS, ks, starts=starts, seed=seed).cache()
-    dist = S.pairwise_distances(p, "origin", PROFILE_COLUMNS).cache()
-    assign_all = best.select("k", F.explode(F.arrays_zip("ids", "labels")).alias("z")).select(
-        "k", F.col("z.ids").alias("origin"), F.col("z.labels").alias("cluster")
-    ).cache()
+    if n < max(ks):
+        raise ValueError(f"{n} complete profiles cannot form {max(ks)} clusters")
+    assign_all, costs = S.kmeans_restarts(p, "origin", PROFILE_COLUMNS, ks, starts=starts, seed=seed)
+    assign_all = cut_lineage(assign_all)
+    dist = cut_lineage(S.pairwise_distances(p, "origin", PROFILE_COLUMNS))
     rows, per_point = [], {}
-    for r in best.select("k", "wss").orderBy("k").collect():
-        k = r["k"]
+    for k, wss in costs.items():
         assign = assign_all.where(F.col("k") == k).select("origin", "cluster")
-        sil = S.silhouette(assign, dist, "origin", "cluster").cache()
+        sil = cut_lineage(S.silhouette(assign, dist, "origin", "cluster"))
         mean_sil = sil.agg(F.avg("silhouette")).first()[0]
-        rows.append((k, float(r["wss"]), float(mean_sil)))
+        rows.append((k, float(wss), float(mean_sil)))
         per_point[k] = sil
     best_k = max(rows, key=lambda r: r[2])[0]
     chosen = per_point[best_k].withColumn("negative", F.col("silhouette") < 0)
@@ -136,6 +134,12 @@ def airport_kmeans(
     return spark.createDataFrame(rows, "k int, wss double, silhouette double")
 
 
+def airport_mst_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """The edges of the minimum spanning forest of the complete profiles."""
+    forest = S.minimum_spanning_forest(S.pairwise_distances(complete_profiles(spark, folder), "origin", PROFILE_COLUMNS))
+    return forest.select(F.col("a").alias("airport_a"), F.col("b").alias("airport_b"), "distance")
+
+
 def airport_single_link_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
     """Single-linkage clusters of the complete profiles cut into ``k`` groups."""
     p = complete_profiles(spark, folder)

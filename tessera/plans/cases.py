@@ -240,9 +240,10 @@ FROM k LEFT JOIN p ON p.dni = k.dni LEFT JOIN p r ON r.dni = k.relative_dni
 def cases_below_mean_diverted(spark: SparkSession, folder: str) -> DataFrame:
     """Cases whose diverted amount is strictly below the mean over all cases."""
     cases = load(spark, folder, "cases")
-    mean = cases.select(F.avg("millions_diverted")).scalar()
+    # The mean of decimals would be rounded to four places.
+    mean = cases.select(F.avg(F.col("millions_diverted").cast("double"))).scalar()
     return cases.where(F.col("millions_diverted") < mean).select(
-        "case_id", "millions_diverted", mean.cast("double").alias("mean_diverted")
+        "case_id", "millions_diverted", mean.alias("mean_diverted")
     )
 
 
@@ -252,6 +253,27 @@ FROM cases WHERE millions_diverted < (SELECT avg(millions_diverted) FROM cases)
 """
 
 
+def case_info_view(spark: SparkSession, folder: str, view: str = "case_info") -> DataFrame:
+    """Register a view that sums up each case and return all its rows, read by its name.
+
+    Only cases with a discovering newspaper and at least one implicated person are in it.
+    """
+    people = load(spark, folder, "case_links").groupBy("case_id").agg(F.countDistinct("dni").alias("n_suspects"))
+    found = load(spark, folder, "cases").where("discovered_by is not null").join(people, "case_id")
+    found.select(
+        "case_id", "case_name", "n_suspects", "judge_id", "discovered_by", F.year("discovered_on").alias("year"), "millions_diverted"
+    ).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT * FROM {view}")
+
+
+CASE_INFO_VIEW_SQL = """
+SELECT c.case_id, case_name, count(DISTINCT dni) AS n_suspects, judge_id, discovered_by,
+  year(discovered_on)::INTEGER AS year, millions_diverted
+FROM cases c JOIN case_links l ON l.case_id = c.case_id WHERE discovered_by IS NOT NULL
+GROUP BY ALL
+"""
+
+
 def raise_diverted_with_audit(
     spark: SparkSession,
     folder: str,

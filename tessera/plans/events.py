@@ -15,9 +15,12 @@ def parse_props(events: DataFrame, schema: str = PROPS_SCHEMA) -> DataFrame:
     """``events`` with ``props`` parsed by ``schema`` into one typed column per field.
 
     Malformed text, a missing field or a value that is not a 64-bit integer gives
-    null in that field; every input row is kept.
+    null in that field; every input row is kept.  The text is read as the only element
+    of an array, since the parser ignores what follows a complete value.
     """
-    parsed = F.from_json("props", schema, {"mode": "PERMISSIVE"}).alias("_p")
+    one = F.concat(F.lit("["), "props", F.lit("]"))
+    read = F.from_json(one, f"array<struct<{schema.replace(' ', ':', 1)}>>", {"allowSingleQuotes": "false"})
+    parsed = F.when(F.size(read) == 1, read[0]).alias("_p")
     fields = [f.strip().split()[0] for f in schema.split(",")]
     return events.select("*", parsed).select(*events.columns, *[F.col(f"_p.{f}").alias(f) for f in fields])
 

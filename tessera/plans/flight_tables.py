@@ -1,8 +1,8 @@
 """Flight table maintenance: clean ingest, month refresh and catalog registration.
 
-The clean table is partitioned by ``month`` and written with dynamic partition
-overwrite, so a re-delivered batch replaces exactly the months it holds and a
-rerun of the same input leaves the same table.  Rows whose airport codes are
+The clean table is partitioned by ``month``.  A full load replaces it; a re-delivered
+batch is written with dynamic partition overwrite and replaces exactly the months it
+holds.  Rows whose airport codes are
 unknown go to a quarantine table with the same columns instead of being dropped
 silently.
 """
@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import columns as C
 from tessera.operators import relational as R
-from tessera.session import output_path
+from tessera.session import cut_lineage, output_path
 from tessera.sources.tables import load
 
 # Delay-cause columns delivered as text minutes (or the sentinel 'NA').
@@ -65,10 +65,13 @@ def check_same_schema(batch: DataFrame, existing: T.StructType) -> None:
 
 
 def overwrite_partitions(
-    df: DataFrame, path: str, partition_cols: list[str], check_schema: bool = True, spread_by: str | None = "flight_id"
+    df: DataFrame, path: str, partition_cols: list[str], check_schema: bool = True, spread_by: str | None = "flight_id",
+    whole_table: bool = False,
 ) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
+    With ``whole_table`` the partitions it does not hold go too.
+
     When the table already exists and ``check_schema`` is set, a batch whose
     columns or types differ is rejected before anything is written, so the
     table stays as it was.
@@ -77,7 +80,9 @@ def overwrite_partitions(
     if check_schema:
         try:
             existing = spark.read.parquet(path).schema
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             existing = None
         if existing is not None:
             check_same_schema(df, existing)
@@ -88,7 +93,7 @@ def overwrite_partitions(
     (
         df.repartitionByRange(*order)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole_table else "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
     )
@@ -97,17 +102,12 @@ def overwrite_partitions(
 def ingest_flights(raw: DataFrame, airports: DataFrame, table: str, quarantine: str) -> None:
     """Clean ``raw`` and write it to the month-partitioned ``table`` and ``quarantine``.
 
-    The cleaned rows are kept on local disk between the two writes so the
-    source is read and deduplicated once; a lost executor recomputes its
-    blocks from the source.
+    Both tables are replaced as a whole.  The cleaned rows are checkpointed between
+    the two writes, so the source is read and deduplicated once.
     """
-    clean = clean_flights(raw).persist(StorageLevel.DISK_ONLY)
-    try:
-        known, unknown = split_known_airports(clean, airports)
-        overwrite_partitions(known, table, ["month"])
-        overwrite_partitions(unknown, quarantine, ["month"])
-    finally:
-        clean.unpersist()
+    known, unknown = split_known_airports(cut_lineage(clean_flights(raw)), airports)
+    overwrite_partitions(known, table, ["month"], whole_table=True)
+    overwrite_partitions(unknown, quarantine, ["month"], whole_table=True)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

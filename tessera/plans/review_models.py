@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.operators import text as X
 from tessera.operators.sampling import uniform_draw
 from tessera.plans.reviews import review_label, unique_reviews
-from tessera.session import output_path
+from tessera.session import cut_lineage, output_path
 from tessera.sources import schemas
 
 # Vocabulary bound and the least number of reviews a term must occur in.
@@ -78,13 +78,13 @@ def review_sentiment_model(spark: SparkSession, folder: str, target: str | None
     r = r.select("reviewer_id", "asin", "unix_review_time", "review_text", review_label().alias("label"))
     r = balanced_sample(r, "label", SEED)
     u = uniform_draw([F.col("reviewer_id"), F.col("asin"), F.col("unix_review_time"), F.col("review_text")], SEED)
-    train, test = r.where(u < 0.8).cache(), r.where(u >= 0.8).cache()
+    train, test = cut_lineage(r.where(u < 0.8)), cut_lineage(r.where(u >= 0.8))
     model = sentiment_pipeline().fit(train)
     model.write().overwrite().save(os.path.join(target, "model"))
     spark.createDataFrame(heaviest_terms(model), "term string, coefficient double").write.mode("overwrite").parquet(
         os.path.join(target, "top_terms")
     )
-    pred = model.transform(test).cache()
+    pred = cut_lineage(model.transform(test))
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(pred)
     acc = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy").evaluate(pred)
     for d in (pred, train, test):

@@ -7,6 +7,8 @@ its settings.  ``local_session`` exists for tests and single-machine runs.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,14 +56,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Uses the directory already set on the context, else ``spark.checkpoint.dir``
-    from the session configuration.  Raises when neither is set: a cluster job
-    must checkpoint to shared storage, never to a machine-local folder.
+    from the session configuration.  Where neither is set, a session on one machine
+    gets a temporary folder; a cluster job raises, as it must checkpoint to shared
+    storage, never to a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and re.match(r"local(\[|$)", sc.master):
+        configured = tempfile.mkdtemp(prefix="checkpoints-")
     if not configured:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a shared location"

@@ -2,29 +2,26 @@
 
 The same transformation runs on a batch DataFrame and on a stream
 (:func:`dest_delay_means`), so the live table can be checked against the batch
-answer.  On the stream, repeated deliveries are removed with
-``dropDuplicatesWithinWatermark`` keyed by flight_id and timed by
-``ingested_at``: copies of a record are identical, so they carry the same
-arrival time and meet inside the watermark delay, and the dedupe state only
-holds the ids of that delay instead of every id ever seen.  The per-destination
+answer.  On the stream, repeated deliveries are removed by flight_id.  Records may
+arrive in any order and any time late, so the state keeps every id of this origin;
+use the RocksDB state store where that outgrows memory.  The per-destination
 aggregate is emitted in full on each trigger (complete mode) and written by
-``foreachBatch`` over a parquet table, so readers always see a whole result.
+``foreachBatch`` as a new version beside the older ones, so readers always see a
+whole result.
 Offsets and state live in the checkpoint folder; a restart resumes from it
 without reading a file twice.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.sources import schemas
 
-# How far ingestion times may run behind the newest one seen before their
-# flight ids leave the dedupe state.
-DEDUPE_DELAY = "1 day"
-
 
 def most_frequent_origin(flights: DataFrame) -> str | None:
     """The origin code with the most (distinct) flights; ties to the smaller code."""
@@ -46,9 +43,15 @@ def dest_delay_means(flights: DataFrame, origin: str) -> DataFrame:
     return f.groupBy("dest").agg(F.avg("arr_delay").alias("avg_delay"), F.count(F.lit(1)).alias("n"))
 
 
-def unique_arrivals(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Stream rows with repeated deliveries of a flight_id removed (bounded state)."""
-    return stream.withWatermark("ingested_at", delay).dropDuplicatesWithinWatermark(["flight_id"])
+def unique_arrivals(stream: DataFrame) -> DataFrame:
+    """Stream rows with repeated deliveries of a flight_id removed, however late they come."""
+    return stream.dropDuplicates(["flight_id"])
+
+
+def latest_version(spark: SparkSession, target: str) -> DataFrame:
+    """The newest complete result below ``target``."""
+    versions = spark.read.parquet(target)
+    return versions.where(F.col("version") == versions.agg(F.max("version")).first()[0]).drop("version")
 
 
 def read_flight_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
@@ -72,13 +75,13 @@ def start_hub_dest_delay(
     """Start the per-destination delay stream for ``origin``, writing the full table to ``target``."""
     stream = read_flight_stream(spark, source, files_per_trigger)
     # Only the needed columns enter the dedupe state.
-    stream = stream.select("flight_id", "ingested_at", "origin", "dest", "arr_delay").where(
+    stream = stream.select("flight_id", "origin", "dest", "arr_delay").where(
         F.col("origin") == F.lit(origin)
     )
     result = dest_delay_means(unique_arrivals(stream), origin)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        batch.write.parquet(f"{target}/version={time.time_ns()}")
 
     writer = result.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -91,4 +94,4 @@ def run_hub_dest_delay(spark: SparkSession, source: str, origin: str, target: st
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(target)
+    return latest_version(spark, target)

@@ -21,12 +21,16 @@ DEP_TIME_SPLITS = [-1.0, 600.0, 1200.0, 1800.0, 2200.0, 2500.0]
 
 
 def unique_flights(spark: SparkSession, folder: str, cols: list[str] | None = None) -> DataFrame:
-    """Flights with repeated deliveries removed, restricted to ``cols`` (plus flight_id)."""
+    """Flights with repeated deliveries removed, restricted to ``cols`` (plus flight_id).
+
+    Deliveries of one flight are identical, so distinct rows are distinct flights; unlike
+    picking one row per id, this needs no sort.
+    """
     df = load(spark, folder, "flights")
     if cols:
         keep = ["flight_id"] + [c for c in cols if c != "flight_id"]
         df = df.select(*keep)
-    return df.dropDuplicates(["flight_id"])
+    return df.distinct()
 
 
 # --------------------------------------------------------------------------- route statistics

@@ -5,7 +5,7 @@ documents: the smallest elements of a set under random orders choose its branche
 similar sets tend to stay together.  Nodes with few documents are compared exhaustively;
 crowded ones branch again, on longer paths and with as many branches as keep a pair at the
 threshold together.  A pair of similarity 0.8 meets in some tree with a probability of
-0.998, a closer one more surely.
+0.9998, a closer one more surely.
 
 What is still crowded at the last level are close copies of each other.  They are linked to
 the most similar of a few leaders, in every node before any other comparison, so a group of
@@ -31,7 +31,7 @@ from tessera.operators.graph import connected_components
 from tessera.session import cut_lineage, ship_by_value
 from tessera.sources.tables import load
 
-TREES = 12
+TREES = 16
 # (elements, branches) of the paths below a crowded node, by level: 0.8 ** -3 is 2, 0.8 ** -6 is 4.
 PATHS = [(3, 2), (6, 4)]
 TOKENS = 64

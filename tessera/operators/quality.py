@@ -9,6 +9,7 @@ breaches with aggregates and anti joins; every audit returns rows shaped
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -220,41 +221,40 @@ def surrogate_key(df: DataFrame, order: Sequence[str], name: str = "id") -> Data
     return global_rank(df, order, name)
 
 
-def functional_dependencies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Ordered pairs (a, b) of ``cols`` where every value of a goes with a single value of b.
+def attribute_dependencies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """How far each of ``cols`` determines each other one, one row per ordered pair.
 
-    One grouped aggregate per determining column counts the distinct values of
-    every other column inside each group; a pair holds when no group has two.
+    Over the rows where both are present: ``n_values`` distinct values of the determinant,
+    ``n_broken`` of them with more than one value of the dependent, and ``determines`` if
+    there are values and none is broken.  The smallest and largest dependent value per
+    determinant value tell this, so only one row per value is shuffled.
     """
-    rows = []
+    parts = []
     for a in cols:
         others = [b for b in cols if b != a]
-        if not others:
-            continue
-        per = df.groupBy(a).agg(*[F.count_distinct(b).alias(b) for b in others])
-        worst = per.agg(*[F.max(b).alias(b) for b in others]).first()
-        rows += [(a, b) for b in others if (worst[b] or 0) <= 1]
-    return df.sparkSession.createDataFrame(rows, "determinant string, dependent string")
+        bounds = [F.struct(F.min(b).alias("low"), F.max(b).alias("high")).alias(b) for b in others]
+        counts = [
+            F.struct(F.lit(b).alias("dependent"), F.count(F.col(b)["low"]).alias("n_values"),
+                     F.count_if(F.col(b)["low"] != F.col(b)["high"]).alias("n_broken"))
+            for b in others
+        ]
+        per = df.where(F.col(a).isNotNull()).groupBy(F.col(a).alias("_value")).agg(*bounds)
+        parts.append(per.agg(F.array(*counts).alias("_pairs")).select(F.lit(a).alias("determinant"), F.inline("_pairs")))
+    return reduce(DataFrame.unionAll, parts).withColumn("determines", F.expr("n_values > 0 and n_broken = 0"))
 
 
 # --------------------------------------------------------------------------- encoding
 
-# Most levels a category may have to be spread into indicator columns.
-MAX_LEVELS = 1000
-
-
 def one_hot(df: DataFrame, col: str, drop: str | None = None, prefix: str | None = None) -> DataFrame:
     """0/1 indicator columns ``<prefix>_<level>`` for the levels of ``col`` (sorted; null gets none).
 
     ``drop``: None keeps every level, 'first' drops the first level,
     'if_binary' drops the first level only when there are two, and any other
-    value drops that named level.  The level list is collected after its size
-    is checked against :data:`MAX_LEVELS`.
+    value drops that named level.  One column per level suits categories with few
+    levels; for many, the sparse vectors of ``pyspark.ml``'s OneHotEncoder need less room.
     """
     prefix = prefix or col
     levels_df = df.select(col).where(F.col(col).isNotNull()).distinct()
-    if levels_df.limit(MAX_LEVELS + 1).count() > MAX_LEVELS:
-        raise ValueError(f"{col} has more than {MAX_LEVELS} levels")
     levels = sorted(r[0] for r in levels_df.collect())
     if drop == "first" or (drop == "if_binary" and len(levels) == 2):
         levels = levels[1:]
@@ -274,35 +274,29 @@ RANDOM_IMPUTE_STEPS = 100
 def impute_random(df: DataFrame, col: str, key: str, seed: int, categorical: bool = False) -> DataFrame:
     """Missing values of ``col`` drawn from its observed distribution, seeded by a hash of ``key``.
 
-    Categories are drawn by their cumulative shares (level count checked
-    against :data:`MAX_LEVELS`); numbers by the inverse of the distribution
-    given by its percentiles on a grid of :data:`RANDOM_IMPUTE_STEPS`, linearly
-    interpolated.  Present values are unchanged.
+    A missing category takes the value of a random row that has one, so each value comes
+    with its frequency however many there are.  Numbers come from the inverse of the
+    distribution given by its percentiles on a grid of :data:`RANDOM_IMPUTE_STEPS`, linearly
+    interpolated between the smallest and the largest.  Present values are unchanged; a
+    column without any stays as it is.  ``key`` is unique.
     """
+    from tessera.operators.relational import global_rank
     from tessera.operators.sampling import uniform_draw
 
     u = uniform_draw(key, seed)
-    present = df.where(F.col(col).isNotNull())
+    present, missing = df.where(F.col(col).isNotNull()), df.where(F.col(col).isNull())
     if categorical:
-        counts = present.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-        if counts.limit(MAX_LEVELS + 1).count() > MAX_LEVELS:
-            raise ValueError(f"{col} has more than {MAX_LEVELS} levels")
-        levels = sorted((r[col], r["n"]) for r in counts.collect())
-        total = sum(n for _, n in levels)
-        chain = F.lit(None).cast(dict(df.dtypes)[col])
-        cum = 0
-        for value, n in levels:
-            cum += n
-            chain = F.when(chain.isNull() & (u * total < F.lit(cum)), F.lit(value)).otherwise(chain)
-        fill = chain
-    else:
-        probs = [i / RANDOM_IMPUTE_STEPS for i in range(RANDOM_IMPUTE_STEPS + 1)]
-        qs = present.agg(F.percentile(col, probs)).first()[0]
-        if qs is None:
-            return df
-        pos = u * RANDOM_IMPUTE_STEPS
-        idx = F.least(F.floor(pos).cast("int"), F.lit(RANDOM_IMPUTE_STEPS - 1))
-        lo = F.element_at(F.array(*[F.lit(float(q)) for q in qs]), idx + 1)
-        hi = F.element_at(F.array(*[F.lit(float(q)) for q in qs]), idx + 2)
-        fill = lo + (pos - idx) * (hi - lo)
+        donors = global_rank(present.select(F.col(key).alias("_key"), F.col(col).alias("_drawn")), ["_key"], "_at")
+        placed = missing.withColumn("_at", F.floor(u * donors.count()) + 1)
+        drawn = placed.join(donors.select("_at", "_drawn"), "_at", "left")
+        return present.unionByName(drawn.withColumn(col, F.col("_drawn")).select(df.columns))
+    probs = [i / RANDOM_IMPUTE_STEPS for i in range(RANDOM_IMPUTE_STEPS + 1)]
+    qs = present.agg(F.percentile_approx(col, probs, 100_000)).first()[0]
+    if qs is None:
+        return df
+    grid = F.array(*[F.lit(float(q)) for q in qs])
+    pos = u * RANDOM_IMPUTE_STEPS
+    idx = F.floor(pos).cast("int")
+    lo, hi = F.get(grid, idx), F.get(grid, idx + 1)
+    fill = lo + (pos - idx) * (hi - lo)
     return df.withColumn(col, F.coalesce(F.col(col), fill.cast(dict(df.dtypes)[col])))

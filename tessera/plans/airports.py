@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tessera.operators import stats as S
 from tessera.plans.flights import unique_flights
 from tessera.session import cut_lineage, output_path
+from tessera.sources.tables import load
 
 PROFILE_COLUMNS = ["n_flights", "mean_dep_delay", "mean_arr_delay", "mean_distance", "mean_taxi_out", "cancel_rate"]
 MIN_FLIGHTS = 20
@@ -75,6 +76,63 @@ def airport_pca(spark: SparkSession, folder: str, target: str | None = None, sha
     )
 
 
+def airport_pca_map(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Airports, profile variables and states on the first two principal components.
+
+    Missing profile values take the column's mean; a constant variable lies at the origin.
+    States are the mean of their airports and do not influence the components; airports
+    without a known state count as 'unknown'.  An airport's first coordinate serves as an index.
+    ``cos2`` is the share of an item's squares that the two components hold, ``contribution``
+    its percentage of the first one within its kind.
+
+    Side outputs under ``target``: the variables ranked by cos2, and per variable the mean,
+    spread and weights that place new airports.
+    """
+    target = target or output_path(spark, "airport_pca_map")
+    profiles = airport_profiles(spark, folder)
+    means = {c: mean or 0.0 for c, (mean, _) in S.moments(profiles, PROFILE_COLUMNS).items()}
+    profiles = cut_lineage(profiles.fillna(means))
+    spreads = S.moments(profiles, PROFILE_COLUMNS)
+    varying = [c for c in PROFILE_COLUMNS if (spreads[c][1] or 0.0) > 1e-12]
+    if varying:
+        eig, vectors, scores = S.pca(profiles, "origin", varying)
+        loadings = vectors * np.sqrt(np.maximum(eig["eigenvalue"].to_numpy(), 0.0))
+    else:
+        vectors, loadings, scores = np.zeros((0, 0)), np.zeros((0, 0)), profiles.select("origin")
+    axes = [f"pc{k + 1}" for k in range(max(2, len(varying)))]
+
+    def rows(table: np.ndarray) -> dict[str, list[float]]:
+        padded = np.zeros((len(PROFILE_COLUMNS), len(axes)))
+        padded[[PROFILE_COLUMNS.index(c) for c in varying], : len(varying)] = table
+        return dict(zip(PROFILE_COLUMNS, padded.tolist(), strict=True))
+
+    spark.createDataFrame(
+        [(c, means[c], spreads[c][0], spreads[c][1], weights) for c, weights in rows(vectors).items()],
+        "variable string, fill double, mean double, sd double, weights array<double>",
+    ).write.mode("overwrite").parquet(f"{target}/preparation")
+    scores = scores.select("origin", *(a if a in scores.columns else F.lit(0.0).alias(a) for a in axes))
+    variables = spark.createDataFrame([(c, *x) for c, x in rows(loadings).items()], ["name", *axes])
+    known = load(spark, folder, "airports").groupBy(F.col("iata").alias("origin")).agg(F.min("state").alias("state"))
+    states = scores.join(known, "origin", "left").groupBy(F.coalesce("state", F.lit("unknown")).alias("name"))
+
+    def placed(kind: str, items: DataFrame) -> DataFrame:
+        squares = sum(F.col(a) ** 2 for a in axes)
+        share = F.lit(None).cast("double")
+        if kind != "state":
+            total = items.agg(F.sum(F.col("pc1") ** 2)).first()[0]
+            share = 100 * F.col("pc1") ** 2 / F.lit(total) if total else share
+        cos2 = F.when(squares > 0, F.least((F.col("pc1") ** 2 + F.col("pc2") ** 2) / squares, F.lit(1.0)))
+        return items.select(
+            F.lit(kind).alias("kind"), "name", F.col("pc1").alias("dim1"), F.col("pc2").alias("dim2"),
+            cos2.alias("cos2"), share.alias("contribution"),
+        )
+
+    variables = placed("variable", variables)
+    variables.orderBy(F.desc("cos2"), "name").write.mode("overwrite").parquet(f"{target}/variables")
+    out = placed("airport", scores.withColumnRenamed("origin", "name")).unionAll(variables)
+    return out.unionAll(placed("state", states.agg(*(F.avg(a).alias(a) for a in axes))))
+
+
 def airport_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Euclidean distance between every pair of complete airport profiles (a < b)."""
     p = complete_profiles(spark, folder)

@@ -353,3 +353,49 @@ def kinship_pair_count(spark: SparkSession, folder: str) -> DataFrame:
 KINSHIP_PAIR_COUNT_SQL = """
 SELECT count(*) AS n_ties, count(DISTINCT dni) AS n_people FROM kinships WHERE relative_dni IS NOT NULL
 """
+
+
+def case_random_impute(spark: SparkSession, folder: str, seed: int = 17) -> DataFrame:
+    """Missing verdicts and amounts of cases drawn at random from the known ones' distributions.
+
+    ``verdict_filled`` and ``amount_filled`` tell where a value was missing.
+    """
+    cases = load(spark, folder, "cases").select(
+        "case_id", "verdict", F.col("millions_diverted").cast("double").alias("millions_diverted"),
+        F.col("verdict").isNull().alias("verdict_filled"), F.col("millions_diverted").isNull().alias("amount_filled"),
+    ).distinct()
+    filled = Q.impute_random(cases, "millions_diverted", "case_id", seed)
+    filled = Q.impute_random(filled, "verdict", "case_id", seed + 1, categorical=True)
+    return filled.withColumn("millions_diverted", F.round("millions_diverted", 4))
+
+
+LISTED_VERDICTS = ["Culpable", "Absuelto", "Archivado"]
+
+
+def case_model_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases with a verdict as inputs of a verdict model, each combination once.
+
+    Verdicts outside the listed ones become 'Otros'; counts of suspects and scopes above two
+    count as two; a flag tells whether a newspaper discovered the case.
+    """
+    suspects = _links(spark, folder).where("dni is not null").groupBy("case_id").agg(F.count_distinct("dni").alias("n"))
+    cases = load(spark, folder, "cases").where("verdict is not null").join(suspects, "case_id", "left")
+    scopes = F.size(F.array_distinct(F.array_compact(F.coalesce("scopes", F.array().cast("array<string>")))))
+    return cases.select(
+        F.when(F.col("verdict").isin(LISTED_VERDICTS), F.col("verdict")).otherwise("Otros").alias("verdict"),
+        F.col("discovered_by").isNotNull().cast("int").alias("has_newspaper"),
+        F.least(F.coalesce("n", F.lit(0)), F.lit(2)).cast("int").alias("n_suspects"),
+        F.least(scopes, F.lit(2)).alias("n_scopes"),
+        F.year("discovered_on").alias("year"),
+        "millions_diverted",
+    ).distinct()
+
+
+CASE_MODEL_TABLE_SQL = """
+SELECT DISTINCT CASE WHEN verdict IN ('Culpable', 'Absuelto', 'Archivado') THEN verdict ELSE 'Otros' END AS verdict,
+  (discovered_by IS NOT NULL)::INT AS has_newspaper,
+  least((SELECT count(DISTINCT dni) FROM case_links l WHERE l.case_id = c.case_id), 2)::INT AS n_suspects,
+  least(coalesce(len(list_distinct(scopes)), 0), 2)::INT AS n_scopes,
+  year(discovered_on)::INT AS year, millions_diverted
+FROM cases c WHERE verdict IS NOT NULL
+"""

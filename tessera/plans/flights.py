@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import columns as C
+from tessera.operators import quality as Q
 from tessera.operators import relational as R
 from tessera.sources.tables import load
 
@@ -464,3 +465,25 @@ def delay_profile_by_category_sql() -> str:
         "c AS (SELECT *, CASE WHEN arr_delay < 15 THEN 'None' WHEN arr_delay < 60 THEN 'Slight' ELSE 'Huge' END AS category FROM f)\n"
         + "\nUNION ALL\n".join(parts)
     )
+
+
+DEPENDENCY_ATTRIBUTES = [
+    "fl_date", "month", "day_of_week", "carrier", "tail_num", "origin", "origin_city", "dest", "dest_city", "cancellation_code",
+]
+
+
+def flight_attribute_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which flight attributes determine another, and how many of their values break the rule.
+
+    Repeated deliveries of a flight change no count, so they are not removed first.
+    """
+    pairs = Q.attribute_dependencies(load(spark, folder, "flights"), DEPENDENCY_ATTRIBUTES)
+    return pairs.withColumnsRenamed({"determinant": "attribute_a", "dependent": "attribute_b"})
+
+
+FLIGHT_ATTRIBUTE_DEPENDENCIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS attribute_a, '{b}' AS attribute_b, count(*) AS n_values, count(*) FILTER (n > 1) AS n_broken, "
+    f"count(*) > 0 AND count(*) FILTER (n > 1) = 0 AS determines FROM (SELECT {a}, count(DISTINCT {b}) AS n "
+    f"FROM flights WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY {a})"
+    for a in DEPENDENCY_ATTRIBUTES for b in DEPENDENCY_ATTRIBUTES if a != b
+)

@@ -44,7 +44,7 @@ def test_surrogate_key_and_dependencies(spark):
     )
     keys = Q.surrogate_key(df.repartition(3), ["c"], "k").orderBy("c").select("k").collect()
     assert [r["k"] for r in keys] == [1, 2, 3, 4, 5]
-    deps = {(r["determinant"], r["dependent"]) for r in Q.functional_dependencies(df, ["a", "b", "c"]).collect()}
+    deps = {(r["determinant"], r["dependent"]) for r in Q.attribute_dependencies(df, ["a", "b", "c"]).where("determines").collect()}
     assert deps == {("a", "b"), ("c", "a"), ("c", "b")}
 
 

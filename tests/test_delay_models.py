@@ -4,6 +4,7 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +106,29 @@ def test_power_transform_maximises_likelihood(spark, folder):
         z = pdf[f"{c}_yj"].dropna()
         assert abs(z.mean()) < 1e-9 and abs(z.std(ddof=0) - 1) < 1e-9
         assert pdf[f"{c}_yj"].isna().sum() == pdf[c].isna().sum()
+
+
+def test_likeliest_lambdas_are_maxima(spark, folder, tmp_path):
+    rows = DS.delay_power_transform_fixed(spark, folder, str(tmp_path / "flights")).collect()
+    assert [r["variable"] for r in rows] == DS.DELAY_COLUMNS
+    f = DS.unique_flights(spark, folder, DS.DELAY_COLUMNS).toPandas()
+    for r in rows:
+        text = f[r["variable"]]
+        x = pd.to_numeric(text, errors="coerce").dropna().to_numpy(float)
+        assert r["n"] == len(x)
+
+        def ll(lam):
+            return -len(x) / 2 * np.log(_yj(x, lam).var()) + (lam - 1) * (np.sign(x) * np.log1p(np.abs(x))).sum()
+
+        assert ll(r["lambda"]) >= max(ll(r["lambda"] + d) for d in (-3, -0.1, -1e-3, -1e-4, 1e-4, 1e-3, 0.1, 3))
+        t = _yj(x, r["lambda"])
+        assert math.isclose(r["mean"], t.mean(), rel_tol=1e-6, abs_tol=1e-9) and math.isclose(r["sd"], t.std(), rel_tol=1e-6)
+
+
+def test_constant_delays_have_no_lambda(spark, tmp_path):
+    # Made-up flights whose delays are all alike or missing.
+    flights = spark.createDataFrame([(k, 5.0, None, "NA") for k in range(4)], "flight_id long, dep_delay double, arr_delay double, c string")
+    flights.select("flight_id", "dep_delay", "arr_delay", *(F.col("c").alias(c) for c in DS.CAUSE_COLUMNS)).write.parquet(
+        str(tmp_path / "flights.parquet"))
+    rows = DS.delay_power_transform_fixed(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert [r["n"] for r in rows] == [4, 0, 0, 0, 0, 0, 0] and all(r["lambda"] is None and r["sd"] is None for r in rows)

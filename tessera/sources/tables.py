@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 from tessera.sources import schemas
 
+# Stands for '' while delimited text is read, as Spark would turn '' into null.
+EMPTY = "\x00"
+
 
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` inside ``folder``."""
@@ -33,19 +36,31 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_delimited(
     spark: SparkSession,
     path: str,
-    schema: T.StructType,
+    schema: T.StructType | str,
     sep: str = ";",
     encoding: str = "ISO-8859-1",
     header: bool = True,
 ) -> DataFrame:
-    """Delimited text with a given column list (e.g. ';'-separated latin-1 exports)."""
-    return (
+    """Delimited text with a given column list (e.g. ';'-separated latin-1 exports).
+
+    Quoted fields may hold separators, doubled quotes and line breaks.  A field without text
+    is null, a quoted one without text is ''.  White space is kept.
+    """
+    rows = (
         spark.read.option("sep", sep)
         .option("encoding", encoding)
         .option("header", header)
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("escape", '"')
+        .option("emptyValue", EMPTY)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema(schema)
         .csv(path)
     )
+    texts = [f.name for f in rows.schema.fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 def read_csv(spark: SparkSession, path: str, infer: bool = False, schema: T.StructType | None = None) -> DataFrame:

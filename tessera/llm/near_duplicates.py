@@ -7,10 +7,13 @@ crowded ones branch again, on longer paths and with as many branches as keep a p
 threshold together.  A pair of similarity 0.8 meets in some tree with a probability of
 0.9998, a closer one more surely.
 
-What is still crowded at the last level are close copies of each other.  They are linked to
-the most similar of a few leaders, in every node before any other comparison, so a group of
-copies needs about as many comparisons as it has members.  Short sketches rule out dissimilar
-pairs; every link is confirmed on full sets.
+Close copies of each other stay crowded.  They are linked to the most similar of a few
+leaders, in every node before any other comparison, so a group of copies needs about as many
+comparisons as it has members.  Copies that are similar only to their original are linked to
+the set in the middle of their node, which is the original.  Crowded nodes that still hold
+more than one component branch on until few sets are outside the largest one; these are
+compared with all others.
+Short sketches rule out dissimilar pairs; every link is confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -34,7 +37,11 @@ from tessera.sources.tables import load
 TREES = 16
 # (elements, branches) of the paths below a crowded node, by level: 0.8 ** -3 is 2, 0.8 ** -6 is 4.
 PATHS = [(3, 2), (6, 4)]
+# All levels below: however many there are, a pair at the threshold stays together in 3 of 4 cases.
+DEEPER = (3, 3)
 TOKENS = 64
+# Sets that are still together here agree in nearly all tokens.
+LAST_LEVEL = TOKENS // DEEPER[0]
 NODE_SIZE = 32
 LEADERS = 8
 ORDERS = 128
@@ -91,35 +98,42 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _path(level: int, branch: int, length: int) -> Column:
-    """The elements of a set that choose its path, under orders that differ by tree and branch."""
+    """The elements of a set that choose its path, under orders that differ by node and branch."""
     steps = F.sequence(F.lit(0), F.lit(length - 1))
     return F.transform(
-        steps, lambda k: F.get("tokens", F.pmod(F.xxhash64("tree", F.lit(level), F.lit(branch), k), F.lit(TOKENS)).cast("int"))
+        steps, lambda k: F.get("tokens", F.pmod(F.xxhash64("node", F.lit(level), F.lit(branch), k), F.lit(TOKENS)).cast("int"))
     )
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """The ``rows`` (node, id, bits1, bits2) of nodes with several sets, and whether these are ``crowded``."""
+    sizes = cut_lineage(rows.groupBy("node").agg((F.count("*") > NODE_SIZE).alias("crowded"), F.count("*").alias("n")).where("n > 1"))
+    return stored(rows.join(sizes.drop("n"), "node"))
+
+
+def branched(crowded: DataFrame, sets: DataFrame, level: int) -> DataFrame:
+    """(id, bits1, bits2, node) of the nodes below the ``crowded`` ones."""
+    length, branches = PATHS[level] if level < len(PATHS) else DEEPER
+    below = F.explode(F.array(*(F.xxhash64("node", _path(level, k, length)) for k in range(branches))))
+    return crowded.join(sets.select("id", "tokens"), "id").select("id", "bits1", "bits2", below.alias("node"))
+
+
 def nodes(sets: DataFrame) -> DataFrame:
-    """(node, id, bits1, bits2, crowded): where each set ends up in the trees, without lone ones."""
+    """(node, id, bits1, bits2, crowded): where each set is after the first levels, without lone ones."""
     rows = sets.select("id", "bits1", "bits2", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token"))
-    rows, ended = rows.withColumn("node", F.xxhash64("tree", "token")).drop("token"), []
-    for level in range(len(PATHS) + 1):
-        sizes = cut_lineage(rows.groupBy("node").agg((F.count("*") > NODE_SIZE).alias("crowded"), F.count("*").alias("n")).where("n > 1"))
-        shared = stored(rows.join(sizes.drop("n"), "node"))
-        if level == len(PATHS):
-            ended.append(shared)
-            break
-        ended.append(shared.where("not crowded"))
-        length, branches = PATHS[level]
-        below = F.explode(F.array(*(F.xxhash64("node", _path(level, k, length)) for k in range(branches))))
-        crowded = shared.where("crowded").drop("crowded").join(sets.select("id", "tokens"), "id")
-        rows = crowded.select("id", "bits1", "bits2", "tree", below.alias("node"))
+    rows, ended = rows.withColumn("node", F.xxhash64("tree", "token")).drop("tree", "token"), []
+    for level in range(len(PATHS)):
+        found = shared(rows)
+        ended.append(found.where("not crowded"))
+        rows = branched(found.where("crowded"), sets, level)
+    ended.append(shared(rows))
     return reduce(DataFrame.unionByName, ended).select("node", "id", "bits1", "bits2", "crowded")
 
 
-def leader_pairs(members: DataFrame, turn: int = 0) -> DataFrame:
-    """Each set with the most similar of its node's leaders, as (a, b); each ``turn`` has others."""
+def leader_pairs(members: DataFrame) -> DataFrame:
+    """Each set with the most similar of its node's leaders, as (a, b)."""
     own = F.struct("id", "bits1", "bits2")
-    chosen = F.array(*(F.min_by(own, F.xxhash64("id", F.lit(k + turn * LEADERS))) for k in range(LEADERS)))
+    chosen = F.array(*(F.min_by(own, F.xxhash64("id", F.lit(k))) for k in range(LEADERS)))
     leaders = cut_lineage(members.groupBy("node").agg(F.array_distinct(chosen).alias("leaders")))
     apart = F.transform("leaders", lambda x: F.struct(
         (F.bit_count(x["bits1"].bitwiseXOR(F.col("bits1"))) + F.bit_count(x["bits2"].bitwiseXOR(F.col("bits2")))).alias("apart"),
@@ -130,6 +144,42 @@ def leader_pairs(members: DataFrame, turn: int = 0) -> DataFrame:
     return pairs.select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
 
 
+def middle_pairs(members: DataFrame) -> DataFrame:
+    """Each set with the one in the middle of its node, if that is of another component, as (a, b).
+
+    The middle has the sketch closest to the bits that most sets of the node have.
+    """
+    # A sum counts two bits, one in each half.
+    halves = {w: F.array(*(F.sum(F.shiftrightunsigned(w, k).bitwiseAND(F.lit(0x100000001))) for k in range(32))) for w in ("bits1", "bits2")}
+    counts = members.groupBy("node").agg(F.count("*").alias("n"), *(c.alias(f"{w}_sums") for w, c in halves.items()))
+    most = """aggregate(transform({}_sums, (s, k) -> shiftleft(if(2 * (s & 4294967295) > n, 1L, 0L), k)
+        | shiftleft(if(2 * shiftrightunsigned(s, 32) > n, 1L, 0L), k + 32)), 0L, (x, y) -> x | y)"""
+    usual = cut_lineage(counts.select("node", *(F.expr(most.format(w)).alias(f"{w}_usual") for w in halves)))
+    apart = sum(F.bit_count(F.col(w).bitwiseXOR(F.col(f"{w}_usual"))) for w in halves)
+    middle = F.min_by(F.struct(F.col("id").alias("middle"), F.col("component").alias("of")), F.struct(apart, "id"))
+    middles = cut_lineage(members.join(usual, "node").groupBy("node").agg(middle.alias("m")).select("node", "m.*"))
+    pairs = members.join(middles, "node").where("component <> of")
+    return pairs.select(F.greatest("id", "middle").alias("a"), F.least("id", "middle").alias("b")).distinct()
+
+
+def outsider_pairs(members: DataFrame, every: bool) -> tuple[DataFrame, DataFrame]:
+    """(pairs, rest): likely pairs (a, b) of different components, and the members of nodes that have too many.
+
+    A node has too many if more than ``NODE_SIZE`` sets are outside its largest component,
+    so pairs grow with the number of sets.  With ``every`` no node is left out.
+    """
+    sizes = members.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node")
+    largest = cut_lineage(sizes.agg(F.max_by("component", "n").alias("largest"), (F.sum("n") - F.max("n")).alias("outside")))
+    placed = members.join(largest, "node")
+    few = placed if every else placed.where(F.col("outside") <= NODE_SIZE)
+    one, other = few.alias("one"), few.where("component <> largest").alias("other")
+    apart = sum(F.bit_count(F.col(f"one.bits{k}").bitwiseXOR(F.col(f"other.bits{k}"))) for k in (1, 2))
+    likely = (F.col("one.node") == F.col("other.node")) & (F.col("one.component") != F.col("other.component")) & (apart <= BITS_APART)
+    ends = F.col("one.id"), F.col("other.id")
+    pairs = one.join(other, likely).select(F.greatest(*ends).alias("a"), F.least(*ends).alias("b")).distinct()
+    return pairs, placed.where(F.lit(not every) & (F.col("outside") > NODE_SIZE)).drop("largest", "outside")
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full sets have at least ``percent`` similarity."""
 
@@ -213,7 +263,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = confirmed(leader_pairs(members), texts, width, percent)
     apart = unconnected(members, _components(links))
     links = links.unionAll(compared(apart.where("not crowded"), texts, width, percent))
-    links = links.unionAll(confirmed(leader_pairs(apart.where("crowded"), turn=1), texts, width, percent))
+    crowded, level = apart.where("crowded"), len(PATHS)
+    while not crowded.isEmpty():
+        links = links.unionAll(confirmed(middle_pairs(crowded), texts, width, percent))
+        components = _components(links)
+        pairs, crowded = outsider_pairs(unconnected(crowded.drop("component"), components), level > LAST_LEVEL)
+        links = links.unionAll(confirmed(pairs, texts, width, percent))
+        if crowded.isEmpty():
+            break
+        crowded = unconnected(shared(branched(crowded, distinct, level).distinct()), components)
+        level += 1
     components = _components(links)
 
     named = cut_lineage(classes.join(components, "id", "left").select("key1", "key2", F.coalesce("component", "id").alias("component_id")))

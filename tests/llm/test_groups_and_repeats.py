@@ -58,6 +58,19 @@ def test_near_duplicate_groups(docs, texts, width):
     assert len(found) == len(texts)
 
 
+def test_thousands_of_copies_that_resemble_only_their_original(spark):
+    draw = random.Random(11)
+    original = [f"w{k}" for k in range(200)]
+    rows = [(0, " ".join(original))]
+    for k in range(1, 3001):
+        words = list(original)
+        for at in draw.sample(range(5, 195), 3):
+            words[at] = f"own{k}at{at}"
+        rows.append((k, " ".join(words)))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()
+    assert len(found) == 3001 and {r.component_id for r in found} == {0}
+
+
 def test_repeated_passages(docs, texts):
     first, want = {}, {}
     for k, text in sorted(texts.items()):

@@ -29,7 +29,7 @@ from tessera.sources.tables import load
 FILE_BYTES = 64 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
-HEADER_LIMIT, CHUNK = 1 << 20, 1 << 18
+CHUNK = 1 << 18
 RECORDS = (
     "path string, offset long, bytes long, record_type string, record_id string, uri string, refers_to string, "
     "payload_bytes long, payload_digest string, payload binary, problem string"
@@ -122,7 +122,8 @@ def _plain_record(file, at: int) -> tuple[int, dict[str, str], bytes]:
     file.seek(at)
     head = file.read(4096)
     while b"\r\n\r\n" not in head:
-        more = file.read(CHUNK) if len(head) < HEADER_LIMIT and head.startswith(VERSION) else b""
+        # Twice as much each time, so that a long header is not searched over and over.
+        more = file.read(max(CHUNK, len(head))) if head.startswith(VERSION) else b""
         if not more:
             raise Damaged("no record header")
         head += more
@@ -239,10 +240,11 @@ def read_archives(paths: DataFrame, with_payload: bool = True) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """All pages written to archives and read back, one row per page."""
+    """All pages written to archives and read back, one row per page; fails if any of it cannot be read."""
     target = output_path(spark, "page_archives", run_id())
     written = write_archives(load(spark, folder, "pages"), target)
-    found = read_archives(written, with_payload=False).where("record_type is not null")
+    gap = F.raise_error(F.concat(F.lit("unreadable bytes in "), "path", F.lit(": "), "problem")).cast("boolean")
+    found = read_archives(written, with_payload=False).where(F.when(F.col("problem").isNotNull(), gap).otherwise(True))
     number = "try_cast(substring_index({}, ':', -1) as bigint)"
     return found.select(
         F.expr(number.format("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",

@@ -78,6 +78,18 @@ def test_archive_round_trip(spark, tmp_path):
     assert archives.write_archives(df.limit(0), str(tmp_path / "b")).count() == 0
 
 
+def test_pages_with_very_long_urls_are_read_back(spark, tmp_path, monkeypatch):
+    pages = [(1, "http://x/" + "é" * 400_000, "long"), (2, "http://y", "short")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    assert {r.page_id for r in archives.archived_pages(spark, str(tmp_path)).collect()} == {1, 2}
+    # A file with bytes that are no record, made up for the test.
+    (tmp_path / "junk").write_bytes(b"junk")
+    junk = spark.createDataFrame([(str(tmp_path / "junk"), 1)], "path string, records long")
+    monkeypatch.setattr(archives, "write_archives", lambda *_: junk)
+    with pytest.raises(Exception, match="unreadable bytes"):
+        archives.archived_pages(spark, str(tmp_path)).collect()
+
+
 def test_damaged_archives_lose_only_the_damaged_bytes():
     """The corruption is deliberate."""
     records = [archives.record(f"r{k}", "http://x", b"page %d " % k * 40, None, "2020-01-01T00:00:00Z") for k in range(5)]

@@ -148,6 +148,14 @@ KINSHIPS = T.StructType([
     T.StructField("relative_dni", T.StringType()),
 ])
 
+CASE_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("case_id", T.LongType()),
+    T.StructField("millions_added", T.DecimalType(12, 0)),
+    T.StructField("changed_by", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
 EVENTS = T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("ts", T.TimestampType()),
@@ -170,5 +178,6 @@ BY_NAME = {
     "case_links": CASE_LINKS,
     "affiliations": AFFILIATIONS,
     "kinships": KINSHIPS,
+    "case_changes": CASE_CHANGES,
     "events": EVENTS,
 }

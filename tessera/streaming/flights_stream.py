@@ -6,8 +6,8 @@ answer.  On the stream, repeated deliveries are removed by flight_id.  Records m
 arrive in any order and any time late, so the state keeps every id of this origin;
 use the RocksDB state store where that outgrows memory.  The per-destination
 aggregate is emitted in full on each trigger (complete mode) and written by
-``foreachBatch`` as a new version beside the older ones, so readers always see a
-whole result.
+``foreachBatch`` as a new version beside the older ones.  Readers take the latest that is
+finished, so they always see a whole result.
 Offsets and state live in the checkpoint folder; a restart resumes from it
 without reading a file twice.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.sources import schemas
+from tessera.streaming.versions import latest, publish
 
 
 def most_frequent_origin(flights: DataFrame) -> str | None:
@@ -48,12 +49,6 @@ def unique_arrivals(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["flight_id"])
 
 
-def latest_version(spark: SparkSession, target: str) -> DataFrame:
-    """The newest complete result below ``target``."""
-    versions = spark.read.parquet(target)
-    return versions.where(F.col("version") == versions.agg(F.max("version")).first()[0]).drop("version")
-
-
 def read_flight_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
     """Flight records arriving as parquet files in ``source``, with the fixed flight schema."""
     return (
@@ -80,10 +75,8 @@ def start_hub_dest_delay(
     )
     result = dest_delay_means(unique_arrivals(stream), origin)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{target}/version={time.time_ns()}")
-
-    writer = result.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = result.writeStream.outputMode("complete").foreachBatch(lambda batch, _: publish(batch, target, time.time_ns()))
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -94,4 +87,4 @@ def run_hub_dest_delay(spark: SparkSession, source: str, origin: str, target: st
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return latest_version(spark, target)
+    return latest(spark, target)

@@ -3,10 +3,14 @@
 import itertools
 import math
 import os
+import random
 
 import pytest
 
+from tessera.operators import stats as S
 from tessera.plans import airports as A
+from tessera.plans import reviewers
+from tessera.plans.reviews import unique_reviews
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +59,31 @@ def test_bisecting_clusters_cover_every_profile(spark, folder):
     n = A.complete_profiles(spark, folder).count()
     assert len(got) == n == len({r["airport"] for r in got})
     assert {r["cluster"] for r in got} == {0, 1, 2, 3}
+
+
+def test_silhouettes_from_sums_equal_those_from_all_pairs(spark):
+    draw = random.Random(4)
+    rows = [(i, draw.gauss(3 * (i % 3), 1), draw.gauss(0, 1), i % 3) for i in range(90)] + [(99, 50.0, 50.0, 7), (100, -9.0, 1.0, 8), (101, -9.0, 1.0, 8)]
+    df = spark.createDataFrame(rows, "id long, x double, y double, cluster int")
+    found = {r.id: r.silhouette for r in S.squared_silhouettes(df, ["x", "y"]).collect()}
+    for i, x, y, own in rows:
+        to = {}
+        for j, x1, y1, c in rows:
+            if i != j:
+                to.setdefault(c, []).append((x - x1) ** 2 + (y - y1) ** 2)
+        means = {c: sum(d) / len(d) for c, d in to.items()}
+        b = min(m for c, m in means.items() if c != own)
+        assert found[i] == pytest.approx((b - means[own]) / max(b, means[own]) if own in means else 0.0, abs=1e-9)
+    alone = df.where("cluster = 8")
+    assert {r.silhouette for r in S.squared_silhouettes(alone, ["x", "y"]).collect()} == {0.0}
+
+
+def test_reviewer_segments_cover_all_reviewers(spark, folder, tmp_path):
+    found = reviewers.reviewer_segments(spark, folder, str(tmp_path)).toPandas()
+    profiles = reviewers.reviewer_profiles(unique_reviews(spark, folder)).toPandas()
+    assert len(found) == len(profiles) == found["reviewer_id"].nunique()
+    numbers = spark.read.parquet(f"{tmp_path}/numbers_of_segments").toPandas().set_index("k")
+    used = sorted(found["segment"].unique())
+    assert used == list(range(len(used))) and len(used) == numbers["silhouette"].idxmax()
+    assert found["silhouette"].mean() == pytest.approx(numbers["silhouette"].max())
+    assert spark.read.parquet(f"{tmp_path}/segments").agg({"n": "sum"}).first()[0] == len(found)

@@ -11,8 +11,8 @@ Close copies of each other stay crowded.  They are linked to the most similar of
 leaders, in every node before any other comparison, so a group of copies needs about as many
 comparisons as it has members.  Copies that are similar only to their original are linked to
 the set in the middle of their node, which is the original.  Crowded nodes that still hold
-more than one component branch on until few sets are outside the largest one; these are
-compared with all others.
+more than one component branch on until few sets are outside the largest one; each of these
+is compared with the closest of the others.
 Short sketches rule out dissimilar pairs; every link is confirmed on full sets.
 """
 
@@ -25,7 +25,7 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import stored
@@ -44,6 +44,7 @@ TOKENS = 64
 LAST_LEVEL = TOKENS // DEEPER[0]
 NODE_SIZE = 32
 LEADERS = 8
+SHARES = 16
 ORDERS = 128
 # Two sets of similarity 0.8 differ in 13 of 128 bits on average; beyond this is a chance of 1 in 10**9.
 BITS_APART = 36
@@ -165,18 +166,30 @@ def middle_pairs(members: DataFrame) -> DataFrame:
 def outsider_pairs(members: DataFrame, every: bool) -> tuple[DataFrame, DataFrame]:
     """(pairs, rest): likely pairs (a, b) of different components, and the members of nodes that have too many.
 
-    A node has too many if more than ``NODE_SIZE`` sets are outside its largest component,
-    so pairs grow with the number of sets.  With ``every`` no node is left out.
+    A set outside the largest component of its node is paired with the closest ones of other
+    components, one from each of ``SHARES`` random shares of the node.  A node has too many if
+    more than ``NODE_SIZE`` sets are outside its largest component; with ``every`` no node is
+    left out.  Outsiders are carried in lists, so that rows grow with the number of sets.
     """
     sizes = members.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node")
     largest = cut_lineage(sizes.agg(F.max_by("component", "n").alias("largest"), (F.sum("n") - F.max("n")).alias("outside")))
     placed = members.join(largest, "node")
     few = placed if every else placed.where(F.col("outside") <= NODE_SIZE)
-    one, other = few.alias("one"), few.where("component <> largest").alias("other")
-    apart = sum(F.bit_count(F.col(f"one.bits{k}").bitwiseXOR(F.col(f"other.bits{k}"))) for k in (1, 2))
-    likely = (F.col("one.node") == F.col("other.node")) & (F.col("one.component") != F.col("other.component")) & (apart <= BITS_APART)
-    ends = F.col("one.id"), F.col("other.id")
-    pairs = one.join(other, likely).select(F.greatest(*ends).alias("a"), F.least(*ends).alias("b")).distinct()
+    nth = F.row_number().over(Window.partitionBy("node").orderBy("id")) - 1
+    outsiders = few.where("component <> largest").withColumn("list", F.floor(nth / NODE_SIZE))
+    lists = cut_lineage(outsiders.groupBy("node", "list").agg(F.collect_list(F.struct("id", "component", "bits1", "bits2")).alias("outsiders")))
+
+    def closest(k: int) -> Column:
+        other = F.get("outsiders", F.lit(k))
+        apart = sum(F.bit_count(F.col(f"bits{w}").bitwiseXOR(other[f"bits{w}"])) for w in (1, 2))
+        return F.min_by("id", F.when((F.col("component") != other["component"]) & (apart <= BITS_APART), apart))
+
+    share = F.pmod(F.xxhash64("id"), F.lit(SHARES)).alias("share")
+    found = few.select("node", "id", "component", "bits1", "bits2").join(lists, "node").groupBy("node", "list", share)
+    found = found.agg(*(closest(k).alias(f"closest{k}") for k in range(NODE_SIZE)))
+    near = F.explode(F.arrays_zip(F.col("outsiders.id").alias("one"), F.array(*(f"closest{k}" for k in range(NODE_SIZE))).alias("other")))
+    ends = found.join(lists, ["node", "list"]).select(near.alias("p")).select("p.*").where("one is not null and other is not null")
+    pairs = ends.select(F.greatest("one", "other").alias("a"), F.least("one", "other").alias("b")).distinct()
     return pairs, placed.where(F.lit(not every) & (F.col("outside") > NODE_SIZE)).drop("largest", "outside")
 
 

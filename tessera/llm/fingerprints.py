@@ -10,14 +10,11 @@ the sum of maximum weights.  All of it is built-in column functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import global_rank
-from tessera.session import cut_lineage
-from tessera.sources.tables import load
-
 BINS = 64
+WEIGHT = 63
 SPACES = "[\\x20\\x09-\\x0D]+"
 
 
@@ -52,13 +49,32 @@ def weighted_samples(terms: DataFrame, keys: list[str]) -> DataFrame:
     return ranked.groupBy(*keys, "bin").agg(F.min_by("code", "rank").alias("code"))
 
 
+def once(value: Column) -> Column:
+    """``value`` itself, computed before anything that uses it; Spark may else compute it anew for each entry of a list."""
+    return F.explode(F.array(value))
+
+
 def word_pairs(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """Terms of a text: each word with the next one, weighing as many characters as it has."""
+    """Terms of a text: each word with the next one, weighing as many characters as the word has, 63 at most.
+
+    The second, third ... occurrence of a pair are terms of their own.  So two texts share as
+    much of a pair as the one that has it less often, and a frequent pair is not left to one bin.
+    """
     words = texts.select(*keys, F.filter(F.split(text, SPACES), lambda w: w != "").alias("words"))
-    following = F.transform(
-        "words", lambda w, i: F.struct(F.xxhash64(w, F.get(F.col("words"), i + 1)).alias("term"), F.length(w).alias("weight"))
-    )
-    return words.select(*keys, F.explode(following).alias("t")).select(*keys, "t.term", "t.weight")
+
+    def pair(word: Column, i: Column) -> Column:  # its weight is kept in the low bits of its hash
+        both = F.xxhash64(word, F.get(F.col("words"), i + 1))
+        return both.bitwiseAND(F.lit(~WEIGHT)).bitwiseOR(F.least(F.length(word), F.lit(WEIGHT)))
+
+    pairs = F.transform("words", pair)
+    ordered = words.select(*keys, once(F.sort_array(pairs)).alias("pairs")).where(F.size("pairs") > 0)
+    first = F.filter(F.sequence(F.lit(0), F.size("pairs") - 1), lambda i: (i == 0) | (F.get("pairs", i) != F.get("pairs", i - 1)))
+    firsts = ordered.select(*keys, "pairs", once(first).alias("first"))
+    times = F.transform("first", lambda i, k: F.struct(
+        F.get("pairs", i).alias("pair"), (F.coalesce(F.get(F.col("first"), k + 1), F.size("pairs")) - i).alias("times")
+    ))
+    counted = firsts.select(*keys, F.explode(times).alias("t")).select(*keys, "t.pair", F.explode(F.sequence(F.lit(1), F.col("t.times"))).alias("nth"))
+    return counted.select(*keys, F.xxhash64("pair", "nth").alias("term"), F.col("pair").bitwiseAND(F.lit(WEIGHT)).alias("weight"))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -84,37 +100,3 @@ def fingerprint(texts: DataFrame, columns: list[str]) -> DataFrame:
     return samples.groupBy("doc_id").agg(
         *(F.collect_list(F.when(F.col("k") == k, F.col("code"))).alias(c) for k, c in enumerate(columns))
     )
-
-
-def neighbours(docs: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with its length and the next id in descending order, the last with the first."""
-    ranked = global_rank(docs.select("doc_id", F.length("text").alias("n_chars")), ["doc_id"], "_at")
-    total = docs.count()
-    wanted = ranked.withColumn("_at", F.when(F.col("_at") == 1, total).otherwise(F.col("_at") - 1))
-    return cut_lineage(wanted.join(ranked.select("_at", F.col("doc_id").alias("next_id")), "_at").drop("_at"))
-
-
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents and of edited copies, and how alike they are.
-
-    In the edited copy the start of the next document replaces the last third.
-    """
-    docs = load(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = neighbours(docs)
-    third = F.floor(F.col("n_chars") / 3).cast("int")
-    heads = order.select(F.col("doc_id").alias("_to"), F.col("next_id").alias("doc_id"), third.alias("_n")).join(docs, "doc_id")
-    heads = heads.select(F.col("_to").alias("doc_id"), F.substring("text", F.lit(1), F.col("_n")).alias("_head"), "_n")
-    length = F.length("text")
-    texts = docs.join(heads, "doc_id").select(
-        "doc_id", "text", F.concat(F.substring("text", F.lit(1), length - F.col("_n")), "_head").alias("edited")
-    )
-    codes = cut_lineage(fingerprint(texts, ["text", "edited"]))
-    facts = texts.select("doc_id", length.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    nexts = order.select("doc_id", "next_id").join(codes.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next")), "next_id", "left")
-    joined = facts.join(codes, "doc_id", "left").join(nexts.select("doc_id", "next"), "doc_id")
-    none = F.array().cast("array<bigint>")
-    joined = joined.withColumns({c: F.coalesce(c, none) for c in ("text", "edited", "next")})
-    return joined.select(
-        "doc_id", "n_chars", "edited_sha256", as_text("text").alias("fingerprint"), as_text("edited").alias("edited_fingerprint"),
-        likeness("text", "edited").alias("near_edited"), likeness("text", "next").alias("near_next"),
-    )

@@ -120,9 +120,20 @@ def test_fingerprint_likeness_is_weighted_jaccard_similarity(spark):
     assert abs(np.mean(errors)) < 0.03 and np.std(errors) < 0.1
 
 
-def test_fingerprints_of_odd_documents(spark, odd_dir):
-    docs = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = fingerprints.document_fingerprints(spark, odd_dir).join(docs, "doc_id")
-    assert found.count() == docs.count()
-    assert found.groupBy("text").agg(F.countDistinct("fingerprint").alias("n")).where("n > 1").isEmpty()
-    assert found.where("near_edited < 0 or near_edited > 1 or near_next is null or near_next > 1").isEmpty()
+def test_fingerprints_follow_counted_terms(spark):
+    draw = random.Random(6)
+    words = [f"w{k}" for k in range(400)]
+    texts = [" ".join(draw.choices(words, k=300)) for _ in range(12)]
+    line = " the same line again" * 90
+    pairs = [(t, t[: len(t) * k // 12] + " " + texts[k - 1][len(t) * k // 12 :]) for k, t in enumerate(texts)]
+    pairs += [(texts[0] + line, texts[0] + line[:20]), (texts[1] + line, texts[2] + line), (texts[0], texts[0]), ("", None), ("a", "")]
+    df = spark.createDataFrame([(k, *p) for k, p in enumerate(pairs)], "doc_id long, one string, other string")
+    near = {r.doc_id: r.near for r in df.select("doc_id").join(fingerprints.fingerprint(df, ["one", "other"]), "doc_id", "left").select(
+        "doc_id", fingerprints.likeness("one", "other").alias("near")).collect()}
+    errors = []
+    for k, (one, other) in enumerate(pairs[:15]):
+        a, b = (Counter(zip(t.split(), [*t.split()[1:], None])) for t in (one, other))
+        weight = lambda counts: sum(n * len(w) for (w, _), n in counts.items())
+        errors.append(near[k] - weight(a & b) / weight(a | b))
+    assert max(map(abs, errors)) < 0.25 and abs(np.mean(errors)) < 0.05
+    assert near[14] == 1 and near[16] == 0

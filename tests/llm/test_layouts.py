@@ -64,6 +64,19 @@ def test_configurations_hold_every_piece(pieces):
     assert sum(times for times, _ in found) <= least * 1.02 + 1
 
 
+@pytest.mark.parametrize(("counts", "fewest"), [
+    ({516: 6, 264: 6, 260: 6, 247: 12}, 9), ({516: 6000, 264: 6000, 260: 6000, 247: 12000}, 9000),
+    ({600: 50, 300: 10}, 50), ({341: 300, 342: 300}, 225), ({1024: 5, 1: 1}, 6), ({400: 7}, 4), ({}, 0),
+    ({700: 100, 324: 100, 500: 90, 250: 180}, 190),
+])
+def test_few_lengths_take_the_fewest_sequences(counts, fewest):
+    found, held = packing.configurations(counts, 1024), Counter()
+    for times, mix in found:
+        assert sum(mix) <= 1024 and times > 0
+        held.update({length: n * times for length, n in Counter(mix).items()})
+    assert held == counts and sum(times for times, _ in found) <= fewest * 1.01
+
+
 def test_archive_round_trip(spark, tmp_path):
     pages = [(1, "http://x/a b", "same"), (2, None, "same"), (3, "http://y", None), (4, "", ""), (5, "http://z", "é" * 90_000), (6, "u", "WARC/1.1\r\n")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")

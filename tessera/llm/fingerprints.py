@@ -60,7 +60,7 @@ def word_pairs(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     The second, third ... occurrence of a pair are terms of their own.  So two texts share as
     much of a pair as the one that has it less often, and a frequent pair is not left to one bin.
     """
-    words = texts.select(*keys, F.filter(F.split(text, SPACES), lambda w: w != "").alias("words"))
+    words = texts.select(*keys, once(F.filter(F.split(text, SPACES), lambda w: w != "")).alias("words"))
 
     def pair(word: Column, i: Column) -> Column:  # its weight is kept in the low bits of its hash
         both = F.xxhash64(word, F.get(F.col("words"), i + 1))

@@ -9,7 +9,6 @@ training is one aggregation over all labelled rows.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,7 +23,6 @@ from tessera.session import ship_by_value
 from tessera.sources.tables import load
 
 FEATURES = 1 << 14
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -116,7 +114,7 @@ def identify(docs: DataFrame, model: LanguageCodes, close: float = 0.1) -> DataF
     def predict(texts: pd.Series) -> pd.DataFrame:
         model, rows = LanguageCodes(*shared.value), []
         for text in texts:
-            if not model.languages or not text or not LETTER.search(text):
+            if not model.languages or not text or not any(map(str.isalpha, text)):
                 rows.append((UNKNOWN, 0.0, True))
                 continue
             loss = model.losses(text)

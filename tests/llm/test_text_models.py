@@ -68,7 +68,7 @@ def test_language_codes(spark):
     rows = [(k, text(lang), lang) for k, lang in enumerate(list(letters) * 20)]
     train = spark.createDataFrame([*rows, (90, None, "aa"), (91, "abc", None)], "doc_id long, text string, lang string")
     model = languages.fit(train)
-    odd = [(900, None), (901, ""), (902, "12 -- 3"), (903, text("aa") + " " + text("aa").upper())]
+    odd = [(900, None), (901, ""), (902, "12 ½ -- 5²"), (903, text("aa") + " " + text("aa").upper())]
     new = spark.createDataFrame([(k, text(lang)) for k, lang in enumerate(letters)] + odd, "doc_id long, text string")
     found = {r.doc_id: r for r in languages.identify(new, model).collect()}
     assert [found[k].lang_pred for k in range(4)] == list(letters)

@@ -135,7 +135,7 @@ def two_hop_without_direct(routes: DataFrame) -> DataFrame:
     """
     r = routes.select("src", "dst").distinct()
     small = materialize_small(r)
-    first = r.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    first = small.select(F.col("src").alias("a"), F.col("dst").alias("b"))
     second = small.select(F.col("src").alias("b"), F.col("dst").alias("c"))
     direct = small.select(F.col("src").alias("a"), F.col("dst").alias("c"))
     return (
@@ -143,7 +143,6 @@ def two_hop_without_direct(routes: DataFrame) -> DataFrame:
         .where(F.col("a") != F.col("c"))
         .join(direct, ["a", "c"], "left_anti")
         .select("a", "b", "c")
-        .distinct()
     )
 
 

@@ -64,8 +64,7 @@ def _tokens(spark: SparkSession, df: DataFrame, remove_stop_words: bool) -> Data
 def review_term_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each token over all reviews and the number of reviews holding it."""
     r = unique_reviews(spark, folder).where(F.col("review_text").isNotNull())
-    r = r.select(F.monotonically_increasing_id().alias("doc"), "review_text")
-    return X.term_frequency(_tokens(spark, r, True), "doc", "tokens")
+    return X.term_frequency(_tokens(spark, r.select("review_text"), True), "tokens")
 
 
 def review_ngrams(spark: SparkSession, folder: str, sizes: tuple[int, ...] = (2, 3, 4)) -> DataFrame:

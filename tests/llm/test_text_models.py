@@ -58,6 +58,23 @@ def test_backoff_probabilities_are_exact_and_add_up_to_one(spark):
         assert row.score == pytest.approx(sum(math.log10(chance(h, w)) for h, w in zip(["start", *words], words)))
 
 
+def test_scores_depend_on_training_texts_alone(spark, monkeypatch):
+    monkeypatch.setattr(language_models, "SHARE", 20)
+    draw = random.Random(3)
+    texts = [" ".join(draw.choices("abcdefghijklmnop", [0.8**k for k in range(16)], k=30)) for _ in range(40)] + ["p o n " * 300] * 5
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    score = lambda rows: {r.doc_id: r.score for r in language_models.score_texts(rows, F.col("doc_id") < 36).collect()}
+    whole = score(docs)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, 2)
+        assert score(docs) == pytest.approx(whole)
+    finally:
+        spark.conf.set(size, before)
+    assert score(docs.where("doc_id < 40")) == pytest.approx({k: v for k, v in whole.items() if k < 40})
+
+
 def test_language_codes(spark):
     assert all((a != b).sum() >= 4 for i, a in enumerate(languages.codewords(4)) for b in languages.codewords(4)[:i])
     many = languages.codewords(40)

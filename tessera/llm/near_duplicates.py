@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import stored
+from tessera.llm.storage import Scratch, stored
 from tessera.llm.words import ODD, mix, window_hashes, word_hashes
 from tessera.operators.graph import connected_components
 from tessera.session import cut_lineage, ship_by_value
@@ -106,10 +106,10 @@ def _path(level: int, branch: int, length: int) -> Column:
     )
 
 
-def shared(rows: DataFrame) -> DataFrame:
+def shared(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``rows`` (node, id, bits1, bits2) of nodes with several sets, and whether these are ``crowded``."""
     sizes = cut_lineage(rows.groupBy("node").agg((F.count("*") > NODE_SIZE).alias("crowded"), F.count("*").alias("n")).where("n > 1"))
-    return stored(rows.join(sizes.drop("n"), "node"))
+    return scratch.stored(rows.join(sizes.drop("n"), "node"))
 
 
 def branched(crowded: DataFrame, sets: DataFrame, level: int) -> DataFrame:
@@ -119,15 +119,15 @@ def branched(crowded: DataFrame, sets: DataFrame, level: int) -> DataFrame:
     return crowded.join(sets.select("id", "tokens"), "id").select("id", "bits1", "bits2", below.alias("node"))
 
 
-def nodes(sets: DataFrame) -> DataFrame:
+def nodes(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """(node, id, bits1, bits2, crowded): where each set is after the first levels, without lone ones."""
     rows = sets.select("id", "bits1", "bits2", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token"))
     rows, ended = rows.withColumn("node", F.xxhash64("tree", "token")).drop("tree", "token"), []
     for level in range(len(PATHS)):
-        found = shared(rows)
+        found = shared(rows, scratch)
         ended.append(found.where("not crowded"))
         rows = branched(found.where("crowded"), sets, level)
-    ended.append(shared(rows))
+    ended.append(shared(rows, scratch))
     return reduce(DataFrame.unionByName, ended).select("node", "id", "bits1", "bits2", "crowded")
 
 
@@ -218,10 +218,10 @@ def _components(links: DataFrame) -> DataFrame:
     return cut_lineage(connected_components(vertices, ends))
 
 
-def unconnected(members: DataFrame, components: DataFrame) -> DataFrame:
+def unconnected(members: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of nodes that hold more than one component, with their ``component``."""
     placed = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    placed = stored(placed)
+    placed = scratch.stored(placed)
     parts = placed.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return placed.join(cut_lineage(parts.where("low < high").select("node")), "node")
 
@@ -270,22 +270,33 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = all_sets.where("n_shingles > 0")
     classes = cut_lineage(sets.groupBy("key1", "key2").agg(F.min("doc_id").alias("id")))
     distinct = sets.join(classes.select(F.col("id").alias("doc_id")), "doc_id").withColumnRenamed("doc_id", "id")
-    members = stored(nodes(distinct).distinct())
-    texts = stored(docs.select("doc_id", "text").join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
+    spark = docs.sparkSession
+    levels, first, kept = Scratch(spark), Scratch(spark), Scratch(spark)
+    members = first.stored(nodes(distinct, levels).distinct())
+    levels.delete()
+    texts = kept.stored(docs.select("doc_id", "text").join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
 
     links = confirmed(leader_pairs(members), texts, width, percent)
-    apart = unconnected(members, _components(links))
+    current = Scratch(spark)
+    apart = unconnected(members, _components(links), current)
+    first.delete()
     links = links.unionAll(compared(apart.where("not crowded"), texts, width, percent))
     crowded, level = apart.where("crowded"), len(PATHS)
     while not crowded.isEmpty():
         links = links.unionAll(confirmed(middle_pairs(crowded), texts, width, percent))
-        components = _components(links)
-        pairs, crowded = outsider_pairs(unconnected(crowded.drop("component"), components), level > LAST_LEVEL)
+        components, placed, below = _components(links), Scratch(spark), Scratch(spark)
+        pairs, crowded = outsider_pairs(unconnected(crowded.drop("component"), components, placed), level > LAST_LEVEL)
+        current.delete()
         links = links.unionAll(confirmed(pairs, texts, width, percent))
         if crowded.isEmpty():
+            placed.delete()
             break
-        crowded = unconnected(shared(branched(crowded, distinct, level).distinct()), components)
+        crowded = unconnected(shared(branched(crowded, distinct, level).distinct(), below), components, below)
+        placed.delete()
+        current = below
         level += 1
+    current.delete()
+    kept.delete()
     components = _components(links)
 
     named = cut_lineage(classes.join(components, "id", "left").select("key1", "key2", F.coalesce("component", "id").alias("component_id")))

@@ -30,7 +30,7 @@ from tessera.session import cut_lineage, ship_by_value
 from tessera.sources.tables import load
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-FEW = 100
+STEPS = 2_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long, ids array<int>"
 
 
@@ -100,21 +100,30 @@ def traced(first: np.ndarray, room: int) -> list[int]:
     return mix
 
 
-def cover(uses: np.ndarray, slack: float = 0.03) -> tuple[np.ndarray, np.ndarray]:
-    """(amounts, prices): the least total of columns of ``uses`` whose sum is at least 1 in every row, within ``slack``.
+def cover(rows: np.ndarray, columns: np.ndarray, uses: np.ndarray, slack: float = 0.03) -> tuple[np.ndarray, np.ndarray]:
+    """(amounts, prices): the least total of columns whose ``uses`` add up to at least 1 in every row, within ``slack``.
 
-    Rows that are covered little weigh most, exponentially, and all columns that are close to
-    the best at these weights grow by the same factor.  Large programs stop after a number of
-    steps that bounds the work; their solution covers every row too, at a somewhat larger total.
+    The program is sparse: ``uses[i]`` is the entry of ``rows[i]`` and ``columns[i]``.  Rows that
+    are covered little weigh most, exponentially, and all columns that are close to the best at
+    these weights grow by the same factor.  After ``STEPS`` steps the solution covers every row
+    too, at a somewhat larger total.
     """
-    amounts = 1 / (uses.max(0) * uses.shape[1])
-    goal, covered = np.log(len(uses) + 1) / slack, uses @ amounts
-    for _ in range(200 + int(1e8 / uses.size**1.2)):
+    height, width = rows.max() + 1, columns.max() + 1
+
+    def by_row(amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, uses * amounts[columns], height)
+
+    most = np.zeros(width)
+    np.maximum.at(most, columns, uses)
+    amounts = 1 / (most * width)
+    goal, covered = np.log(height + 1) / slack, by_row(amounts)
+    for _ in range(STEPS):
         weights = np.where(covered < goal, np.exp(covered.min() - covered), 0)
-        worth = weights @ uses
+        worth = np.bincount(columns, uses * weights[rows], width)
         step = np.where(worth >= (1 - slack) * worth.max(), amounts, 0)
-        step /= (uses @ step).max()  # no row gains more than 1 at a time
-        amounts, covered = amounts + step, covered + uses @ step
+        gained = by_row(step)
+        most_gained = gained.max()  # no row gains more than 1 at a time
+        amounts, covered = amounts + step / most_gained, covered + gained / most_gained
         if covered.min() >= goal:
             break
     return amounts / covered.min(), weights
@@ -126,7 +135,7 @@ def fractional(counts: dict[int, int], capacity: int, gap: float = 0.02, rounds:
     Ends when the solution is within ``gap`` of the lower bound that the prices prove.
     """
     lengths, need = np.array(sorted(counts)), np.array([counts[k] for k in sorted(counts)], float)
-    prices, mixes, bound = np.zeros(capacity + 1), {}, 0.0
+    prices, mixes, bound, at = np.zeros(capacity + 1), {}, 0.0, {int(k): i for i, k in enumerate(lengths)}
     prices[lengths] = lengths / capacity
     best = prices
     for _ in range(rounds):
@@ -137,9 +146,8 @@ def fractional(counts: dict[int, int], capacity: int, gap: float = 0.02, rounds:
         for mix in ([int(k), *traced(first, capacity - int(k))] for k in lengths):
             mixes[tuple(sorted(mix))] = None
         if len(mixes) > known:
-            uses = np.zeros((capacity + 1, len(mixes)))
-            np.add.at(uses, ([k for mix in mixes for k in mix], np.repeat(range(len(mixes)), [len(mix) for mix in mixes])), 1)
-            amounts, weights = cover(uses[lengths] / need[:, None])
+            entries = [(at[k], j, n / counts[k]) for j, mix in enumerate(mixes) for k, n in Counter(mix).items()]
+            amounts, weights = cover(*(np.array(c) for c in zip(*entries, strict=True)))
         if amounts.sum() <= (1 + gap) * bound or len(mixes) == known:
             break
         prices = np.zeros(capacity + 1)
@@ -177,12 +185,12 @@ def rounded(counts: dict[int, int], capacity: int) -> list[tuple[int, list[int]]
 def configurations(counts: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
     """(times, lengths) configurations that hold exactly ``counts`` pieces of each length, as few as can be found.
 
-    With more than ``FEW`` lengths the prices are only followed, not solved for: so many mixes
-    fill a sequence then that hardly any room is left, and the program takes minutes.
+    Full sequences alone are taken if they are proven to be within 2 % of the fewest, which is
+    as near as the program is solved.
     """
     quick = full_sequences(counts, capacity)
     least = -(-sum(length * n for length, n in counts.items()) // capacity)
-    if len(counts) > FEW or sum(times for times, _ in quick) <= 1.02 * least:
+    if sum(times for times, _ in quick) <= 1.02 * least:
         return quick
     return min(quick, rounded(counts, capacity), key=lambda found: sum(times for times, _ in found))
 

@@ -6,9 +6,10 @@ mixes that fit one sequence) as possible.  It is solved by multiplicative weight
 lengths that lag behind get dearer, and a knapsack dynamic program finds the best
 configurations at the current prices.  The solution is rounded, and what rounding leaves
 is filled best fit first.  Prices also give a lower bound on the number of sequences;
-sequences within 2 % of it, which most corpora allow, end the search at once.  The
-histogram has one entry per length, so this step does not grow with the corpus.  Pieces then find their
-sequence from their rank among the pieces of their length.
+the search is spared only where sequences filled one after the other already reach the
+least number that can hold all tokens.  The histogram has one entry per length, so this
+step does not grow with the corpus.  Pieces then find their sequence from their rank among
+the pieces of their length.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, wi
     return docs.select("doc_id", "text").mapInPandas(encode, PIECES)
 
 
-def knapsack(prices: np.ndarray) -> np.ndarray:
+def knapsack(prices: np.ndarray) -> list[int]:
     """For each room 1..n the first length of the dearest mix that fits it (0: none)."""
     n = len(prices) - 1
     best, first = np.zeros(n + 1), np.zeros(n + 1, int)
@@ -87,10 +88,10 @@ def knapsack(prices: np.ndarray) -> np.ndarray:
             best[room], first[room] = worth[k], k + 1
         else:
             best[room], first[room] = best[room - 1], -1
-    return first
+    return first.tolist()
 
 
-def traced(first: np.ndarray, room: int) -> list[int]:
+def traced(first: list[int], room: int) -> list[int]:
     """The mix that :func:`knapsack` found for ``room``."""
     mix = []
     while room > 0 and first[room]:
@@ -185,12 +186,12 @@ def rounded(counts: dict[int, int], capacity: int) -> list[tuple[int, list[int]]
 def configurations(counts: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
     """(times, lengths) configurations that hold exactly ``counts`` pieces of each length, as few as can be found.
 
-    Full sequences alone are taken if they are proven to be within 2 % of the fewest, which is
-    as near as the program is solved.
+    Sequences filled one after the other and the rounded solution of the program are compared,
+    unless the former are as few as could hold all tokens.
     """
     quick = full_sequences(counts, capacity)
     least = -(-sum(length * n for length, n in counts.items()) // capacity)
-    if sum(times for times, _ in quick) <= 1.02 * least:
+    if sum(times for times, _ in quick) == least:
         return quick
     return min(quick, rounded(counts, capacity), key=lambda found: sum(times for times, _ in found))
 

@@ -68,6 +68,8 @@ def test_configurations_hold_every_piece(pieces):
     ({516: 6, 264: 6, 260: 6, 247: 12}, 9), ({516: 6000, 264: 6000, 260: 6000, 247: 12000}, 9000),
     ({600: 50, 300: 10}, 50), ({341: 300, 342: 300}, 225), ({1024: 5, 1: 1}, 6), ({400: 7}, 4), ({}, 0),
     ({700: 100, 324: 100, 500: 90, 250: 180}, 190),
+    # Filled one after the other they take 1211, which is within 2 % of what all tokens need.
+    ({315: 21, 312: 100, 210: 332, 335: 79, 256: 4242}, 1197),
     # A hundred more lengths, each too long to share a sequence.
     ({516: 600, 264: 600, 260: 600, 247: 1200} | dict.fromkeys(range(800, 900), 1), 1000),
 ])

@@ -2,14 +2,14 @@
 
 A word seen after its history keeps a Good-Turing discounted share of that history's count.
 The share taken away goes to all other words in proportion to their frequency, by a weight
-that makes the probabilities after every history add up to one exactly.  Histories are the
-frequent words; all rare words share one, and so do all starts of a text.  Their number is
-bounded, as a word is frequent if at least one word in 16,384 is that word.
-
-Tokens are encoded once and kept partitioned by word, those of frequent words by word and
-history, so that no word overfills a partition.  Each partition counts its own n-grams; only
-totals and one row per history pass through the driver.  Probabilities are then looked up
-where the counts are, first for the pair, else by backing off, and summed by document.
+that makes the probabilities after every history add up to one exactly.  Every word is a
+history of its own, and so is the start of a text.
+
+Texts are encoded once, in blocks.  Each block asks for the counts of its distinct words, then
+for those of its distinct word pairs, and adds up the probabilities of its texts itself.  Words
+are counted in partitions by word, pairs in partitions by history.  Pairs of a frequent history
+are spread over all partitions, so that none overfills; what its backoff weight needs is then
+summed for all blocks at once.  There are at most ``SHARE`` such histories.
 """
 
 from __future__ import annotations
@@ -21,111 +21,177 @@ import numpy as np
 import pandas as pd
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import Scratch, stored
 from tessera.llm.words import ODD, in_part, mix, word_hashes
-from tessera.session import cut_lineage, ship_by_value
+from tessera.session import ship_by_value
 from tessera.sources.tables import load
 
+# A history is frequent if at least one training token in so many is that word.
 SHARE = 1 << 14
 LARGEST_DISCOUNTED = 5
-# Rows beside those of words that hold the numbers of training tokens and of all tokens.
-LEARNED, ALL = 0, 1
-TOKENS_PER_PART = 2_000_000
+TOKENS_PER_PART = 1 << 22
 END = np.uint64(xxhash.xxh3_64_intdigest(b" end"))
-ARRAYS = {"keys": np.uint64, "runs": np.uint32, "word": np.int32, "history": np.int32, "doc": np.uint32, "ids": np.int64, "train": np.uint8}
+# Numbers of histories: those of frequent ones are negative.  Words start at 2.
+UNKNOWN, START = 0, -1
+# Of the pairs seen after a history: how many were seen once, ... six times; the summed counts
+# of those seen more than five times; and the summed counts, plus one each, of their words.
+SUMS = [*(f"seen_{n}" for n in range(1, LARGEST_DISCOUNTED + 2)), "undiscounted", "words"]
+BLOCK = "block long, tokens long, learned long, texts long, ids binary, train binary, sizes binary, words binary, places binary"
+ANSWER = "block long, step int, part int, first binary, second binary"
 
 
-def frequent_words(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """Sorted hashes of the words (ends included) that make up 1 / ``SHARE`` of the training tokens, and the count of all tokens."""
+def squeeze(values: np.ndarray) -> bytes:
+    """Whole numbers compressed byte by byte: all lowest bytes first, all highest last."""
+    planes = np.ascontiguousarray(values.astype(np.int64, copy=False)).view(np.uint8).reshape(-1, 8).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, counts, tokens = np.empty(0, np.uint64), np.empty(0, np.int64), 0
-        for batch in batches:
-            texts = [np.append(word_hashes(text), END) for text in batch["text"]]
-            tokens += sum(map(len, texts))
-            new = np.concatenate([words, *(text for text, train in zip(texts, batch["train"], strict=True) if train)])
-            weights = np.concatenate([counts, np.ones(len(new) - len(words))])
-            words, at = np.unique(new, return_inverse=True)
-            counts = np.bincount(at, weights, len(words))
-        totals = pd.DataFrame({"word": [LEARNED, ALL], "n": [int(counts.sum()), tokens]})
-        yield pd.concat([totals, pd.DataFrame({"word": words.view(np.int64), "n": counts.astype(np.int64)})])
-
-    sums = docs.mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    # No more than SHARE words can have that share, and no word has more tokens than the two totals.
-    rows = sums.orderBy(F.desc("n"), "word").limit(SHARE + 2).toPandas().set_index("word")["n"]
-    learned, total = (int(rows.get(k, 0)) for k in (LEARNED, ALL))
-    words = rows.drop([LEARNED, ALL], errors="ignore")
-    return np.sort(words[words * SHARE >= max(learned, 1)].index.to_numpy(np.int64).view(np.uint64)), total
-
-
-def encode(docs: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame:
-    """Tokens of (doc_id, text, train) as packed arrays, partitioned so that equal n-grams meet."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+def restore(data: bytes) -> np.ndarray:
+    """The numbers that :func:`squeeze` compressed."""
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+
+
+def encode(docs: DataFrame) -> DataFrame:
+    """Blocks of whole texts of (doc_id, text, train): distinct words, most frequent first, and each token's place among them."""
+
+    def block(number: int, ids: list[int], train: list[bool], texts: list[np.ndarray]) -> pd.DataFrame:
+        sizes, learns = np.array([len(text) for text in texts]), np.array(train, bool)
+        words, places, counts = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+        order = (-counts).argsort(kind="stable")
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        arrays = (np.array(ids), learns, sizes, words[order].view(np.int64), rank[places])
+        row = (number, sizes.sum(), sizes[learns].sum(), learns.sum(), *map(squeeze, arrays))
+        return pd.DataFrame([row], columns=[field.split()[0] for field in BLOCK.split(", ")])
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent, packer = shared.value, zstandard.ZstdCompressor(level=1)
+        number, size, held = TaskContext.get().partitionId() << 32, 0, ([], [], [])
         for batch in batches:
-            texts = [np.append(word_hashes(text), END) for text in batch["text"]]
-            sizes = np.array([len(t) for t in texts])
-            words, doc = np.concatenate(texts), np.repeat(np.arange(len(texts), dtype=np.uint32), sizes)
-            number = np.full(len(words), -1, np.int32)
-            if len(frequent):
-                at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-                number = np.where(frequent[at] == words, at, -1).astype(np.int32)
-            history = np.concatenate([[0], np.where(number < 0, len(frequent), number)[:-1]]).astype(np.int32)
-            history[np.concatenate([[0], sizes.cumsum()[:-1]])] = len(frequent) + 1
-            keys = mix(words ^ np.where(number < 0, np.uint64(0), (history + 1).astype(np.uint64) * ODD))
-            order = keys.argsort()
-            keys, number, history, doc = keys[order], number[order], history[order], doc[order]
-            width = -(-(1 << 64) // parts)
-            edges = np.searchsorted(keys, np.array([min(k * width, 2**64 - 1) for k in range(1, parts)], np.uint64))
-            rows = []
-            for part, (a, b) in enumerate(zip([0, *edges], [*edges, len(keys)], strict=True)):
-                if a == b:
-                    continue
-                first = np.flatnonzero(np.concatenate([[True], keys[a + 1 : b] != keys[a : b - 1]])) + a
-                own, index = np.unique(doc[a:b], return_inverse=True)
-                columns = {
-                    "keys": keys[first], "runs": np.diff(np.append(first, b)), "word": number[first], "history": history[a:b],
-                    "doc": index, "ids": batch["doc_id"].to_numpy()[own], "train": batch["train"].to_numpy()[own],
-                }
-                rows.append((part, *(packer.compress(columns[c].astype(kind).tobytes()) for c, kind in ARRAYS.items())))
-            yield pd.DataFrame(rows, columns=["part", *ARRAYS])
-
-    packed = docs.select("doc_id", "text", "train").mapInPandas(pack, "part int, " + ", ".join(f"{c} binary" for c in ARRAYS))
-    return cut_lineage(packed.repartitionById(parts, F.col("part")))
-
-
-class Counted:
-    """The tokens of one partition with their training counts."""
-
-    def __init__(self, batches: Iterator[pd.DataFrame]):
-        unpacker, columns, docs = zstandard.ZstdDecompressor(), {c: [] for c in ARRAYS}, 0
+            for row in zip(batch["doc_id"], batch["train"], batch["text"], strict=True):
+                text = np.append(word_hashes(row[2]), END)
+                for column, value in zip(held, (row[0], row[1], text), strict=True):
+                    column.append(value)
+                size += len(text)
+                if size >= TOKENS_PER_PART:
+                    yield block(number, *held)
+                    number, size, held = number + 1, 0, ([], [], [])
+        if size:
+            yield block(number, *held)
+
+    return docs.select("doc_id", "text", "train").mapInPandas(pack, BLOCK)
+
+
+def joined(batches: Iterator[pd.DataFrame], columns: list[str]) -> tuple[pd.DataFrame, np.ndarray, list[np.ndarray]]:
+    """The rows of one partition, where each one's numbers end, and the numbers of ``columns``."""
+    rows = pd.concat([pd.DataFrame({"block": [], "part": []}), *batches])
+    arrays = [[restore(data) for data in rows[c]] if len(rows) else [] for c in columns]
+    ends = np.cumsum([len(a) for a in arrays[0]], dtype=np.int64)
+    return rows, ends, [np.concatenate([np.empty(0, np.int64), *own]) for own in arrays]
+
+
+def count_words(blocks: DataFrame, parts: int) -> DataFrame:
+    """For each block the numbers and training counts of its words, and in ``known`` how many words were learned."""
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                arrays = {c: np.frombuffer(unpacker.decompress(getattr(row, c)), kind) for c, kind in ARRAYS.items()}
-                arrays["doc"] = arrays["doc"] + np.uint32(docs)
-                docs += len(arrays["ids"])
-                for name, own in arrays.items():
-                    columns[name].append(own)
-        joined = {c: np.concatenate(own) if own else np.empty(0, ARRAYS[c]) for c, own in columns.items()}
-        self.ids, self.doc, self.history = joined["ids"], joined["doc"], joined["history"]
-        keys, self.word = np.repeat(joined["keys"], joined["runs"]), np.repeat(joined["word"], joined["runs"])
-        train = joined["train"].astype(bool)[self.doc]
-        self.pair, self.first, self.pair_count = self._count(mix(keys ^ (self.history + 1).astype(np.uint64) * ODD), train)
-        # Pairs of a frequent word have keys of their own, so this counts rare words only.
-        self.own, self.own_first, self.own_count = self._count(keys, train)
-
-    @staticmethod
-    def _count(keys: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        _, first, index = np.unique(keys, return_index=True, return_inverse=True)
-        return index, first, np.bincount(index[train], minlength=len(first))
-
-    def word_counts(self, frequent_counts: np.ndarray) -> np.ndarray:
-        """The training count of each token's word."""
-        return np.where(self.word < 0, self.own_count[self.own], frequent_counts[np.maximum(self.word, 0)])
+                words, train = restore(row.words).view(np.uint64), np.repeat(restore(row.train), restore(row.sizes))
+                counts = np.bincount(restore(row.places), train, len(words))
+                to = (words % np.uint64(parts)).astype(np.int64)
+                order = np.lexsort((words, to))
+                edges = np.searchsorted(to[order], np.arange(parts + 1))
+                own = [(p, order[a:b]) for p, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+                yield pd.DataFrame([(row.block, p, squeeze(words[at].view(np.int64)), squeeze(counts[at])) for p, at in own], columns=["block", "part", "word", "n"])
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, ends, (words, n) = joined(batches, ["word", "n"])
+        if not len(rows):
+            return
+        distinct, at = np.unique(words, return_inverse=True)
+        counts = np.bincount(at, n, len(distinct)).astype(np.int64)
+        # Frequent words get small numbers, which compress well.
+        number = np.empty(len(distinct), np.int64)
+        number[(-counts).argsort(kind="stable")] = np.arange(len(distinct)) * parts + int(rows["part"].iloc[0]) + 2
+        number[counts == 0] = UNKNOWN
+        known = (counts > 0).sum()
+        for block, part, own in zip(rows["block"], rows["part"], np.split(at, ends[:-1]), strict=True):
+            yield pd.DataFrame({"block": [block], "step": 0, "part": part, "first": [squeeze(number[own])], "second": [squeeze(counts[own])], "known": known})
+            known = 0
+
+    asked = blocks.select("block", "train", "sizes", "words", "places").mapInPandas(ask, "block long, part int, word binary, n binary")
+    return asked.repartitionById(parts, F.col("part")).mapInPandas(answer, ANSWER + ", known long")
+
+
+class Pairs:
+    """The distinct word pairs of a block, and the order in which it asks for their counts."""
+
+    def __init__(self, block: pd.Series, answers: pd.DataFrame, parts: int, learned: int, texts: int):
+        words, own = restore(block["words"]).view(np.uint64), answers[answers["step"] == 0].sort_values("part")
+        order, number, self.counts = np.lexsort((words, words % np.uint64(parts))), np.full(len(words) + 1, START), np.full(len(words) + 1, texts)
+        number[order] = np.concatenate([restore(data) for data in own["first"]])
+        self.counts[order] = np.concatenate([restore(data) for data in own["second"]])
+        number = np.where((self.counts * SHARE >= learned) & (number > 0), -number, number)
+        self.sizes, self.places = restore(block["sizes"]), restore(block["places"])
+        before = np.roll(self.places, 1)
+        before[self.sizes.cumsum() - self.sizes] = len(words)
+        keys, self.at = np.unique(before * (len(words) + 1) + self.places, return_inverse=True)
+        self.before, self.word = np.divmod(keys, len(words) + 1)
+        self.history, self.number = number[self.before], np.abs(number[self.word])
+        spread = np.where(self.history < 0, self.number, 0).astype(np.uint64) * ODD
+        to = (mix(self.history.astype(np.uint64) ^ spread) % np.uint64(parts)).astype(np.int64)
+        # Nothing was learned after unknown words.
+        to[self.history == UNKNOWN] = parts
+        self.order = to.astype(np.min_scalar_type(parts)).argsort(kind="stable")
+        self.edges = np.searchsorted(to[self.order], np.arange(parts + 1))
+        self.order = self.order[: self.edges[-1]]
+
+
+def backed_off(counts: np.ndarray, history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where unseen pairs of infrequent histories are, and which of them are the first of their history."""
+    at = np.flatnonzero((counts == 0) & (history > 0))
+    return at, np.diff(history[at], prepend=0) != 0
+
+
+def count_pairs(blocks: DataFrame, words: DataFrame, parts: int, learned: int, texts: int) -> DataFrame:
+    """For each block the training counts of its pairs, with ``SUMS`` of infrequent histories where it has unseen ones.
+
+    Rows without a block hold parts of the ``SUMS`` of frequent histories, and of all together as ``UNKNOWN``.
+    """
+
+    def ask(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        pairs = Pairs(block.iloc[0], answers, parts, learned, texts)
+        train = np.repeat(restore(block["train"].iloc[0]), pairs.sizes)
+        arrays = {"history": pairs.history, "word": pairs.number, "words": pairs.counts[pairs.word], "n": np.bincount(pairs.at, train, len(pairs.word))}
+        rows = [
+            (block["block"].iloc[0], p, *(squeeze(values[pairs.order[a:b]]) for values in arrays.values()))
+            for p, (a, b) in enumerate(zip(pairs.edges, pairs.edges[1:])) if a < b
+        ]
+        return pd.DataFrame(rows, columns=["block", "part", *arrays])
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, ends, (history, word, words, n) = joined(batches, ["history", "word", "words", "n"])
+        if not len(rows):
+            return
+        _, first, at = np.unique(mix(history.astype(np.uint64) * ODD ^ mix(word)), return_index=True, return_inverse=True)
+        counts = np.bincount(at, n, len(first)).astype(np.int64)
+        histories, own = np.unique(history, return_inverse=True)
+        weights = [*(counts == k for k in range(1, LARGEST_DISCOUNTED + 2)), counts * (counts > LARGEST_DISCOUNTED), (words[first] + 1) * (counts > 0)]
+        sums = np.stack([np.bincount(own[first], w, len(histories)) for w in weights], axis=1).astype(np.int64)
+        shared = pd.DataFrame(np.vstack([sums.sum(axis=0), sums[histories < 0]]), columns=SUMS)
+        yield shared.assign(block=None, step=1, part=None, first=None, second=None, history=[UNKNOWN, *histories[histories < 0]])
+        for block, part, a, b in zip(rows["block"], rows["part"], [0, *ends], ends):
+            found = counts[at[a:b]]
+            unseen, new = backed_off(found, history[a:b])
+            needed = sums[own[a:b][unseen[new]]]
+            yield pd.DataFrame({"block": [block], "step": 1, "part": part, "first": [squeeze(found)], "second": [squeeze(needed.ravel())], "history": None} | dict.fromkeys(SUMS))
+
+    asked = blocks.groupBy("block").cogroup(words.groupBy("block")).applyInPandas(ask, "block long, part int, history binary, word binary, words binary, n binary")
+    return asked.repartitionById(parts, F.col("part")).mapInPandas(answer, ANSWER + ", history long, " + ", ".join(f"{c} long" for c in SUMS))
 
 
 def discounts(pairs_seen: np.ndarray) -> np.ndarray:
@@ -150,57 +216,48 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     Null and blank texts consist of their end alone.  Without training rows all words are
     unknown and equally likely.  Ids are unique; other columns are ignored.
     """
-    docs = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"))
-    frequent, total = frequent_words(docs)
-    tokens, size = encode(docs, frequent, max(1, -(-total // TOKENS_PER_PART))), len(frequent)
-
-    def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = Counted(batches)
-        words = np.bincount(found.word[found.first] + 1, found.pair_count, size + 1)[1:] if len(found.first) else np.zeros(size)
-        rare = found.own_count[found.word[found.own_first] < 0]
-        seen = np.bincount(np.minimum(found.pair_count, LARGEST_DISCOUNTED + 2), minlength=LARGEST_DISCOUNTED + 3)
-        starts = np.bincount(found.history[found.first], found.pair_count, size + 2) if len(found.first) else np.zeros(size + 2)
-        values = np.concatenate([[rare.sum(), (rare > 0).sum()], seen, words, starts])
-        yield pd.DataFrame({"at": np.flatnonzero(values), "n": values[values != 0].astype(np.int64)}) if values.any() else pd.DataFrame({"at": [0], "n": [0]})
-
-    sums = tokens.mapInPandas(totals, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
-    values = np.zeros(2 + LARGEST_DISCOUNTED + 3 + size + size + 2)
-    values[sums["at"].to_numpy(int)] = sums["n"]
-    rare, seen, word_n, history_n = np.split(values, [2, LARGEST_DISCOUNTED + 5, LARGEST_DISCOUNTED + 5 + size])
-    learned, known = int(rare[0] + word_n.sum()), int(rare[1] + (word_n > 0).sum())
-    mass, factors = learned + known + 1, discounts(seen)
-
-    def kept(counts: np.ndarray, history: np.ndarray) -> np.ndarray:
-        """The probability of n-grams seen ``counts`` times; one count more than seen is left over."""
-        factor = np.where(counts > LARGEST_DISCOUNTED, 1.0, factors[np.minimum(counts, LARGEST_DISCOUNTED)])
-        return factor * counts / (history_n[history] + 1)
-
-    def spent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = Counted(batches)
-        at = found.first[found.pair_count > 0]
-        history, own = found.history[at], found.pair_count[found.pair_count > 0]
-        words = (found.word_counts(np.append(word_n, 0))[at] + 1) / mass
-        high, low = (np.bincount(history, w, size + 2) for w in (kept(own, history), words))
-        yield pd.DataFrame({"history": np.arange(size + 2), "high": high, "low": low})
-
-    used = tokens.mapInPandas(spent, "history int, high double, low double").groupBy("history").agg(F.sum("high").alias("high"), F.sum("low").alias("low"))
-    used = used.toPandas().set_index("history").reindex(range(size + 2), fill_value=0.0)
-    backoff = ((1 - used["high"]) / (1 - used["low"])).to_numpy()
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = Counted(batches)
-        if not len(found.doc):
-            return
-        counts, pairs = found.word_counts(np.append(word_n, 0)), found.pair_count[found.pair]
-        base = (counts + 1) / mass
-        chance = np.where(pairs > 0, kept(pairs, found.history), backoff[found.history] * base)
-        ids, doc = np.unique(found.ids, return_inverse=True)
-        sums = {"n_tokens": None, "n_known": counts > 0, "base_score": np.log10(base), "score": np.log10(chance)}
-        out = {name: np.bincount(doc[found.doc], weights, len(ids)) for name, weights in sums.items()}
-        yield pd.DataFrame({"doc_id": ids, **out}).astype({"n_tokens": "int64", "n_known": "int64"})
-
-    scored = tokens.mapInPandas(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-    summed = scored.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+    scratch = Scratch(docs.sparkSession)
+    blocks = scratch.stored(encode(docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"))))
+    total, learned, texts = (int(n or 0) for n in blocks.agg(F.sum("tokens"), F.sum("learned"), F.sum("texts")).first())
+    parts = max(1, -(-total // TOKENS_PER_PART))
+    words = scratch.stored(count_words(blocks, parts))
+    mass = learned + int(words.agg(F.sum("known")).first()[0] or 0) + 1
+    words = words.drop("known")
+    pairs = scratch.stored(count_pairs(blocks, words, parts, learned, texts))
+    shared = pairs.where("block is null").groupBy("history").agg(*(F.sum(c).alias(c) for c in SUMS)).toPandas().set_index("history").sort_index()
+    factors = discounts(np.append(0, shared.loc[UNKNOWN, SUMS[:-2]]) if len(shared) else np.zeros(LARGEST_DISCOUNTED + 2))
+    frequent = shared.index.to_numpy(np.int64), shared.to_numpy(np.int64)
+
+    def weight(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Backoff weights of histories; one count more than seen is left over."""
+        kept = sums[:, :LARGEST_DISCOUNTED] @ (factors * np.arange(LARGEST_DISCOUNTED + 1))[1:] + sums[:, -2]
+        return (1 - kept / (counts + 1)) / (1 - sums[:, -1] / mass)
+
+    def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        pairs, own = Pairs(block.iloc[0], answers, parts, learned, texts), answers[answers["step"] == 1].sort_values("part")
+        n, backoff, after = np.zeros(len(pairs.word), np.int64), np.ones(len(pairs.word)), pairs.counts[pairs.before]
+        if len(own):
+            n[pairs.order] = np.concatenate([restore(data) for data in own["first"]])
+            sums = np.concatenate([restore(data) for data in own["second"]]).reshape(-1, len(SUMS))
+            unseen, new = backed_off(n[pairs.order], pairs.history[pairs.order])
+            unseen = pairs.order[unseen]
+            backoff[unseen] = weight(sums[new.cumsum() - 1], after[unseen])
+            unseen = np.flatnonzero((n == 0) & (pairs.history < 0))
+            at = np.searchsorted(frequent[0], pairs.history[unseen])
+            seen = frequent[0][at] == pairs.history[unseen]
+            backoff[unseen[seen]] = weight(frequent[1][at[seen]], after[unseen[seen]])
+        base = (pairs.counts + 1) / mass
+        kept = np.where(n > LARGEST_DISCOUNTED, 1.0, factors[np.minimum(n, LARGEST_DISCOUNTED)]) * n / (after + 1)
+        chance = np.log10(np.where(n > 0, kept, backoff * base[pairs.word]))
+        doc = np.repeat(np.arange(len(pairs.sizes)), pairs.sizes)
+        values = {"n_known": (pairs.counts > 0)[pairs.places], "base_score": np.log10(base)[pairs.places], "score": chance[pairs.at]}
+        out = {name: np.bincount(doc, v, len(pairs.sizes)) for name, v in values.items()}
+        return pd.DataFrame({"doc_id": restore(block["ids"].iloc[0]), "n_tokens": pairs.sizes, **out}).astype({"n_known": "int64"})
+
+    answers = words.unionByName(pairs.where("block is not null").select(words.columns))
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    summed = stored(scored.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score"))))
+    scratch.delete()
     return summed.withColumn("train_tokens", F.lit(learned).cast("long"))
 
 

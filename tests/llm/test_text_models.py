@@ -75,6 +75,18 @@ def test_scores_depend_on_training_texts_alone(spark, monkeypatch):
     assert score(docs.where("doc_id < 40")) == pytest.approx({k: v for k, v in whole.items() if k < 40})
 
 
+def test_rare_words_are_histories_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(language_models, "SHARE", 8)
+    monkeypatch.setattr(language_models, "TOKENS_PER_PART", 300)
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices([f"w{k}" for k in range(40)], [1 / (k + 1) for k in range(40)], k=30)) for _ in range(60)] + ["w3 new w7 w39", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    chance = katz([[*t.split(), "end"] for t in texts[:45]])
+    for row in language_models.score_texts(docs, F.col("doc_id") < 45).collect():
+        words = [*texts[row.doc_id].split(), "end"]
+        assert row.score == pytest.approx(sum(math.log10(chance(h, w)) for h, w in zip(["start", *words], words)))
+
+
 def test_language_codes(spark):
     assert all((a != b).sum() >= 4 for i, a in enumerate(languages.codewords(4)) for b in languages.codewords(4)[:i])
     many = languages.codewords(40)

@@ -127,6 +127,16 @@ def count_words(blocks: DataFrame, parts: int) -> DataFrame:
     return asked.repartitionById(parts, F.col("part")).mapInPandas(answer, ANSWER + ", known long")
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ``values`` and each one's place among them, as ``np.unique`` but in less memory."""
+    order = values.argsort()
+    values = values[order]
+    first = np.append(True, values[1:] != values[:-1])[: len(values)]
+    at = np.empty(len(values), np.int32)
+    at[order] = first.cumsum(dtype=np.int32) - 1
+    return values[first], at
+
+
 class Pairs:
     """The distinct word pairs of a block, and the order in which it asks for their counts."""
 
@@ -136,17 +146,23 @@ class Pairs:
         number[order] = np.concatenate([restore(data) for data in own["first"]])
         self.counts[order] = np.concatenate([restore(data) for data in own["second"]])
         number = np.where((self.counts * SHARE >= learned) & (number > 0), -number, number)
-        self.sizes, self.places = restore(block["sizes"]), restore(block["places"])
-        before = np.roll(self.places, 1)
-        before[self.sizes.cumsum() - self.sizes] = len(words)
-        keys, self.at = np.unique(before * (len(words) + 1) + self.places, return_inverse=True)
-        self.before, self.word = np.divmod(keys, len(words) + 1)
+        # A block holds some million tokens; several tasks do so at once, hence short numbers for each.
+        self.sizes, self.places = restore(block["sizes"]), restore(block["places"]).astype(np.int32)
+        keys = np.roll(self.places, 1).astype(np.int64)
+        keys[self.sizes.cumsum() - self.sizes] = len(words)
+        keys *= len(words) + 1
+        keys += self.places
+        keys, self.at = numbered(keys)
+        self.before, self.word = (half.astype(np.int32) for half in np.divmod(keys, len(words) + 1))
+        del keys
         self.history, self.number = number[self.before], np.abs(number[self.word])
-        spread = np.where(self.history < 0, self.number, 0).astype(np.uint64) * ODD
-        to = (mix(self.history.astype(np.uint64) ^ spread) % np.uint64(parts)).astype(np.int64)
+        to = self.history.astype(np.uint64)
+        frequent = self.history < 0
+        to[frequent] ^= self.number[frequent].astype(np.uint64) * ODD
+        to = (mix(to) % np.uint64(parts)).astype(np.min_scalar_type(parts))
         # Nothing was learned after unknown words.
         to[self.history == UNKNOWN] = parts
-        self.order = to.astype(np.min_scalar_type(parts)).argsort(kind="stable")
+        self.order = to.argsort(kind="stable").astype(np.int32)
         self.edges = np.searchsorted(to[self.order], np.arange(parts + 1))
         self.order = self.order[: self.edges[-1]]
 
@@ -250,8 +266,8 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
         kept = np.where(n > LARGEST_DISCOUNTED, 1.0, factors[np.minimum(n, LARGEST_DISCOUNTED)]) * n / (after + 1)
         chance = np.log10(np.where(n > 0, kept, backoff * base[pairs.word]))
         doc = np.repeat(np.arange(len(pairs.sizes)), pairs.sizes)
-        values = {"n_known": (pairs.counts > 0)[pairs.places], "base_score": np.log10(base)[pairs.places], "score": chance[pairs.at]}
-        out = {name: np.bincount(doc, v, len(pairs.sizes)) for name, v in values.items()}
+        values = {"n_known": (pairs.counts > 0, pairs.places), "base_score": (np.log10(base), pairs.places), "score": (chance, pairs.at)}
+        out = {name: np.bincount(doc, v[at], len(pairs.sizes)) for name, (v, at) in values.items()}
         return pd.DataFrame({"doc_id": restore(block["ids"].iloc[0]), "n_tokens": pairs.sizes, **out}).astype({"n_known": "int64"})
 
     answers = words.unionByName(pairs.where("block is not null").select(words.columns))

@@ -2,9 +2,11 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +27,20 @@ def test_language_model_probabilities(spark):
     assert len(found) == len(rows)
 
 
+def test_language_model_finds_pairs_in_little_memory():
+    draw, pack = np.random.default_rng(3), language_models.squeeze
+    places = np.append(np.arange(1000), draw.integers(0, 1000, 499_000))
+    block = pd.Series({"words": pack(np.arange(1000)), "places": pack(places), "sizes": pack(np.full(1000, 500))})
+    answers = pd.DataFrame({"step": [0], "part": [0], "first": [pack(np.arange(1000) + 2)], "second": [pack(np.full(1000, 500))]})
+    tracemalloc.start()
+    pairs = language_models.Pairs(block, answers, 1, 500_000, 1000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    before = np.where(np.arange(500_000) % 500, np.roll(places, 1), 1000)
+    assert (pairs.before[pairs.at] == before).all() and (pairs.word[pairs.at] == places).all()
+    assert peak < 60 * 500_000
+
+
 def katz(texts):
     """P(word | history) of the same model, computed directly on all pairs."""
     words, pairs = Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip(["start", *t], t))

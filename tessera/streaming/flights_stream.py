@@ -81,9 +81,11 @@ def start_hub_dest_delay(
     return writer.start()
 
 
-def run_hub_dest_delay(spark: SparkSession, source: str, origin: str, target: str, checkpoint: str) -> DataFrame:
+def run_hub_dest_delay(
+    spark: SparkSession, source: str, origin: str, target: str, checkpoint: str, files_per_trigger: int = 1
+) -> DataFrame:
     """Process every file now in ``source`` (resuming from ``checkpoint``) and return the table."""
-    query = start_hub_dest_delay(spark, source, origin, target, checkpoint)
+    query = start_hub_dest_delay(spark, source, origin, target, checkpoint, files_per_trigger=files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
